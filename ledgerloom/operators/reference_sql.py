@@ -68,5 +68,11 @@ def reference_sql(name: str) -> str:
         needed.add(item)
         pending |= _references(_read(f"base/{item}.sql")) - needed
     ctes = [f"{b} AS (\n{_strip_comments(_read(f'base/{b}.sql')).strip()}\n)" for b in BASE_TABLES if b in needed]
-    prefix = ("WITH " + ",\n".join(ctes) + "\n") if ctes else ""
-    return prefix + _strip_comments(body).strip() + "\n"
+    text = _strip_comments(body).strip()
+    if not ctes:
+        return text + "\n"
+    own = re.match(r"(?is)^with\s+", text)
+    if own:
+        # the query's own CTEs follow the shared ones in one WITH clause
+        return "WITH " + ",\n".join(ctes) + ",\n" + text[own.end():] + "\n"
+    return "WITH " + ",\n".join(ctes) + "\n" + text + "\n"

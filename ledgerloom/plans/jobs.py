@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.config import DEFAULT_CONFIG
 from ledgerloom.functions.money import cents_to_dollars as cents_to_dollars_expr
-from ledgerloom.operators import quality, sales
+from ledgerloom.operators import ledger_checks, quality, reporting, sales
 from ledgerloom.plans.publish import new_build_id, publish_table, publish_view
 from ledgerloom.plans.warehouse import CORE_MARTS, MART_LAYOUT, MARTS, Warehouse, build_warehouse
 from ledgerloom.sources.extracts import extract_path, load_extracts, read_extract
@@ -204,3 +204,61 @@ def quality_test_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = _warehouse(spark, source_dir)
     build_warehouse(spark, warehouse, MARTS).collect()
     return warehouse.test_results()
+
+
+# ledger checks and reports ---------------------------------------------------
+def unbalanced_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ledger_checks.unbalanced_entries(_warehouse(spark, source_dir).fct_general_ledger)
+
+
+def trial_balance_zero_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ledger_checks.trial_balance_zero_check(_warehouse(spark, source_dir).fct_trial_balance)
+
+
+def orphan_ledger_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return ledger_checks.orphan_ledger_lines(w.staged("stg_account_move_line"), w.extracts["account_move"])
+
+
+def referential_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ledger_checks.referential_integrity_report(load_extracts(spark, source_dir))
+
+
+def late_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ledger_checks.late_postings(_warehouse(spark, source_dir).staged("stg_account_move_line"))
+
+
+def reconciliation_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ledger_checks.reconciliation_groups(_warehouse(spark, source_dir).fct_general_ledger)
+
+
+def profit_and_loss_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reporting.profit_and_loss_monthly(_warehouse(spark, source_dir).fct_general_ledger)
+
+
+def balance_sheet_month_end(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reporting.balance_sheet_month_end(_warehouse(spark, source_dir).fct_general_ledger)
+
+
+def consolidated_trial_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reporting.consolidated_trial_balance(_warehouse(spark, source_dir).fct_general_ledger)
+
+
+def trial_balance_by_code_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reporting.trial_balance_by_code_level(_warehouse(spark, source_dir).fct_general_ledger)
+
+
+def vat_return_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reporting.vat_return_monthly(_warehouse(spark, source_dir).fct_general_ledger)
+
+
+def cash_movements_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reporting.cash_movements_monthly(_warehouse(spark, source_dir).fct_general_ledger)
+
+
+def journal_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reporting.journal_summary(_warehouse(spark, source_dir).fct_general_ledger)
+
+
+def currency_exposure_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reporting.currency_exposure_monthly(_warehouse(spark, source_dir).fct_general_ledger)
