@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.config import DEFAULT_CONFIG
 from ledgerloom.functions.money import cents_to_dollars as cents_to_dollars_expr
-from ledgerloom.operators import ledger_checks, quality, reporting, sales
+from ledgerloom.operators import ledger_checks, quality, receivables, reporting, sales, sales_analytics, stock
 from ledgerloom.plans.publish import new_build_id, publish_table, publish_view
 from ledgerloom.plans.warehouse import CORE_MARTS, MART_LAYOUT, MARTS, Warehouse, build_warehouse
 from ledgerloom.sources.extracts import extract_path, load_extracts, read_extract
@@ -262,3 +262,89 @@ def journal_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def currency_exposure_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return reporting.currency_exposure_monthly(_warehouse(spark, source_dir).fct_general_ledger)
+
+
+# receivables -------------------------------------------------------------------
+def ar_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open receivables by due-date bucket as of 2024-12-31."""
+    return receivables.ar_aging(_warehouse(spark, source_dir).fct_general_ledger)
+
+
+def customer_payment_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    return receivables.customer_payment_delay(_warehouse(spark, source_dir).fct_general_ledger)
+
+
+def duplicate_invoice_suspects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return receivables.duplicate_invoice_suspects(_warehouse(spark, source_dir).staged("stg_account_move"))
+
+
+def unmatched_invoice_origins(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return receivables.unmatched_invoice_origins(w.staged("stg_account_move"), w.extracts["sale_order"])
+
+
+# stock -----------------------------------------------------------------------
+def stock_on_hand(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stock.stock_on_hand(_warehouse(spark, source_dir).staged("stg_stock_move"))
+
+
+def inventory_valuation_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stock.inventory_valuation_monthly(_warehouse(spark, source_dir).fct_stock_movements)
+
+
+def delivery_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stock.delivery_punctuality(_warehouse(spark, source_dir).staged("stg_stock_move"))
+
+
+def stock_moves_without_valuation(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return stock.stock_moves_without_valuation(w.fct_stock_movements, w.fct_general_ledger)
+
+
+# sales analytics ----------------------------------------------------------------
+def gross_margin_by_product_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_analytics.gross_margin_by_product_month(_warehouse(spark, source_dir).fct_general_ledger)
+
+
+def open_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return sales_analytics.open_order_backlog(w.staged("stg_sale_order"), w.staged("stg_sale_order_line"))
+
+
+def order_to_cash_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return sales_analytics.order_to_cash_status(
+        w.staged("stg_sale_order"), w.staged("stg_sale_order_line"), w.staged("stg_account_move")
+    )
+
+
+def sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return sales_analytics.sales_by_month(w.staged("stg_sale_order"), w.fct_general_ledger)
+
+
+def top_customers_by_gl_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return sales_analytics.top_customers_by_gl_revenue(w.fct_general_ledger, w.extracts["res_partner"])
+
+
+def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return sales_analytics.top_products_by_revenue(w.staged("stg_sale_order"), w.staged("stg_sale_order_line"))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_analytics.customer_cohort_retention(_warehouse(spark, source_dir).staged("stg_sale_order"))
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """RFM scores as of 2025-01-01."""
+    return sales_analytics.customer_rfm_scores(_warehouse(spark, source_dir).staged("stg_sale_order"))
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_analytics.approx_distinct_customers_monthly(_warehouse(spark, source_dir).fct_general_ledger)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_analytics.approx_order_value_quantiles(_warehouse(spark, source_dir).staged("stg_sale_order"))
