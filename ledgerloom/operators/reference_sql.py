@@ -71,8 +71,9 @@ def reference_sql(name: str) -> str:
     text = _strip_comments(body).strip()
     if not ctes:
         return text + "\n"
-    own = re.match(r"(?is)^with\s+", text)
+    own = re.match(r"(?is)^with\s+(recursive\s+)?", text)
     if own:
         # the query's own CTEs follow the shared ones in one WITH clause
-        return "WITH " + ",\n".join(ctes) + ",\n" + text[own.end():] + "\n"
+        head = "WITH RECURSIVE " if own.group(1) else "WITH "
+        return head + ",\n".join(ctes) + ",\n" + text[own.end():] + "\n"
     return "WITH " + ",\n".join(ctes) + "\n" + text + "\n"

@@ -15,7 +15,18 @@ from pyspark.sql import functions as F
 
 from ledgerloom.config import DEFAULT_CONFIG
 from ledgerloom.functions.money import cents_to_dollars as cents_to_dollars_expr
-from ledgerloom.operators import ledger_checks, quality, receivables, reporting, sales, sales_analytics, stock
+from ledgerloom.operators import (
+    hierarchy,
+    ledger_checks,
+    quality,
+    receivables,
+    reporting,
+    sales,
+    sales_analytics,
+    sampling,
+    stock,
+)
+from ledgerloom.operators.versions import latest_version
 from ledgerloom.plans.publish import new_build_id, publish_table, publish_view
 from ledgerloom.plans.warehouse import CORE_MARTS, MART_LAYOUT, MARTS, Warehouse, build_warehouse
 from ledgerloom.sources.extracts import extract_path, load_extracts, read_extract
@@ -348,3 +359,23 @@ def approx_distinct_customers_monthly(spark: SparkSession, source_dir: str) -> D
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_analytics.approx_order_value_quantiles(_warehouse(spark, source_dir).staged("stg_sale_order"))
+
+
+# hierarchies, matching and sampling ------------------------------------------------
+def company_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = read_extract(spark, extract_path(source_dir, "res_company"), "res_company")
+    return hierarchy.company_hierarchy(latest_version(raw))
+
+
+def partner_hierarchy_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return hierarchy.partner_hierarchy_rollup(latest_version(w.extracts["res_partner"]), w.fct_general_ledger)
+
+
+def cross_company_customer_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = read_extract(spark, extract_path(source_dir, "res_partner"), "res_partner")
+    return hierarchy.cross_company_customer_match(latest_version(raw))
+
+
+def audit_sample_lines(spark: SparkSession, source_dir: str, rate: float = 0.01, seed: int = 20240101) -> DataFrame:
+    return sampling.audit_sample_lines(_warehouse(spark, source_dir).fct_general_ledger, rate, seed)
