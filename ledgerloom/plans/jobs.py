@@ -18,6 +18,7 @@ from ledgerloom.functions.money import cents_to_dollars as cents_to_dollars_expr
 from ledgerloom.operators import (
     hierarchy,
     ledger_checks,
+    master_data,
     quality,
     receivables,
     reporting,
@@ -29,7 +30,9 @@ from ledgerloom.operators import (
 from ledgerloom.operators.versions import latest_version
 from ledgerloom.plans.publish import new_build_id, publish_table, publish_view
 from ledgerloom.plans.warehouse import CORE_MARTS, MART_LAYOUT, MARTS, Warehouse, build_warehouse
+from ledgerloom.sources import landing, validation
 from ledgerloom.sources.extracts import extract_path, load_extracts, read_extract
+from ledgerloom.sources.schemas import SOURCE_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -379,3 +382,47 @@ def cross_company_customer_match(spark: SparkSession, source_dir: str) -> DataFr
 
 def audit_sample_lines(spark: SparkSession, source_dir: str, rate: float = 0.01, seed: int = 20240101) -> DataFrame:
     return sampling.audit_sample_lines(_warehouse(spark, source_dir).fct_general_ledger, rate, seed)
+
+
+# extract checks and landing ---------------------------------------------------------
+def _run_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for this run's side outputs under the session's warehouse folder."""
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{root}/{purpose}/run={new_build_id()}"
+
+
+def source_extract_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine unstageable rows of every extract; counts per table and company."""
+    _, summary = validation.validate_extracts(
+        load_extracts(spark, source_dir), DEFAULT_CONFIG.companies, _run_folder(spark, "quarantine")
+    )
+    return summary
+
+
+def source_duplicate_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validation.duplicate_profile(load_extracts(spark, source_dir))
+
+
+def schema_drift_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = {t: spark.read.parquet(extract_path(source_dir, t)) for t in SOURCE_TABLES}
+    return validation.schema_drift(spark, raw)
+
+
+def partner_data_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = read_extract(spark, extract_path(source_dir, "res_partner"), "res_partner")
+    return master_data.partner_data_quality(latest_version(raw))
+
+
+def unread_source_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the unread source tables rebuilt from the extracts' references; rows per table and company."""
+    derived = landing.derived_unread_sources(load_extracts(spark, source_dir))
+    build_id = new_build_id()
+    counts = []
+    for table, df in derived.items():
+        stored = publish_table(spark, df, table, database="landing", build_id=build_id)
+        counts.append(
+            stored.groupBy("source_company")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(table).alias("table_name"), "source_company", "rows")
+        )
+    return quality.union_all(counts)
