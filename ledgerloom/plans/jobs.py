@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerloom.config import DEFAULT_CONFIG
 from ledgerloom.functions.money import cents_to_dollars as cents_to_dollars_expr
 from ledgerloom.operators import (
+    analytics,
     hierarchy,
     ledger_checks,
     master_data,
@@ -426,3 +427,21 @@ def unread_source_landing(spark: SparkSession, source_dir: str) -> DataFrame:
             .select(F.lit(table).alias("table_name"), "source_company", "rows")
         )
     return quality.union_all(counts)
+
+
+# predictive analytics ---------------------------------------------------------------
+def revenue_forecast_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.revenue_forecast_monthly(_warehouse(spark, source_dir).fct_general_ledger)
+
+
+def payment_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.payment_delay_model(_warehouse(spark, source_dir).fct_general_ledger)
+
+
+def ledger_anomaly_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.ledger_anomaly_scoring(_warehouse(spark, source_dir).fct_general_ledger)
+
+
+def customer_spend_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return analytics.customer_spend_clusters(w.staged("stg_sale_order"), latest_version(w.extracts["res_partner"]))
