@@ -43,8 +43,10 @@ def sales_vs_revenue(sales_orders: DataFrame, ledger: DataFrame, max_pct: float
         variance.alias("variance"),
     ).withColumn(
         "variance_pct",
+        # one division of two exactly representable whole numbers, so the
+        # percentage is the correctly rounded value of the exact quotient
         F.when(F.col("sales_total") == 0, F.lit(0.0)).otherwise(
-            F.col("variance").cast("double") / F.col("sales_total").cast("double") * F.lit(100.0)
+            (F.col("variance") * 10000).cast("double") / (F.col("sales_total") * 100).cast("double")
         ),
     )
     if max_pct is not None:

@@ -35,7 +35,7 @@ def gross_margin_by_product_month(ledger: DataFrame) -> DataFrame:
         "margin_pct",
         F.when(
             F.col("revenue") != 0,
-            F.col("margin").cast("double") / F.col("revenue").cast("double") * F.lit(100.0),
+            (F.col("margin") * 10000).cast("double") / (F.col("revenue") * 100).cast("double"),
         ),
     )
 

@@ -1,7 +1,7 @@
 -- Companies whose confirmed order totals and ledger revenue differ by more than 5 percent.
 SELECT source_company, sales_total, gl_revenue, variance,
        CASE WHEN sales_total = 0 THEN 0.0
-            ELSE CAST(variance AS DOUBLE) / CAST(sales_total AS DOUBLE) * 100.0 END AS variance_pct
+            ELSE CAST(variance * 10000 AS DOUBLE) / CAST(sales_total * 100 AS DOUBLE) END AS variance_pct
 FROM (
   SELECT coalesce(s.source_company, r.source_company) AS source_company,
          CAST(coalesce(s.total, 0) AS DECIMAL(28, 2)) AS sales_total,
@@ -14,4 +14,4 @@ FROM (
     ON r.source_company = s.source_company
 )
 WHERE CASE WHEN sales_total = 0 THEN 0.0
-           ELSE CAST(variance AS DOUBLE) / CAST(sales_total AS DOUBLE) * 100.0 END > 5
+           ELSE CAST(variance * 10000 AS DOUBLE) / CAST(sales_total * 100 AS DOUBLE) END > 5

@@ -78,7 +78,7 @@ def delivery_punctuality(
             F.count(F.lit(1)).alias("deliveries"),
             F.count_if(F.col("scheduled_date") > F.col("date_deadline")).alias("late"),
         )
-        .withColumn("late_pct", F.col("late").cast("double") / F.col("deliveries").cast("double") * F.lit(100.0))
+        .withColumn("late_pct", (F.col("late") * 100).cast("double") / F.col("deliveries").cast("double"))
     )
 
 
