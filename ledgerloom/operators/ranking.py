@@ -25,6 +25,7 @@ def rank_within_groups(
     order: Sequence[Column],
     rank_col: str = "rank",
     size_col: str | None = None,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``rank_col`` = 1-based position of each row in its group under ``order``.
 
@@ -36,8 +37,9 @@ def rank_within_groups(
     """
     shared_checkpoint_dir(df.sparkSession)
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
+    spread = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
     numbered = (
-        df.repartitionByRange(*keys)
+        spread
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33))
