@@ -17,9 +17,22 @@ def ar_aging(ledger: DataFrame, as_of: dt.date = dt.date(2024, 12, 31)) -> DataF
     ``as_of``, not reconciled and with a non-zero residual.  Days overdue run
     from the due date, or the posting date when there is none.
     """
+    return _aging(ledger, "asset_receivable", as_of, F.col("amount_residual"))
+
+
+def ap_aging(ledger: DataFrame, as_of: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """Open payable amounts owed per company, vendor and due-date bucket as of ``as_of``.
+
+    The mirror of :func:`ar_aging` on payable accounts; amounts owed are
+    shown positive (payable residuals are credits).
+    """
+    return _aging(ledger, "liability_payable", as_of, -F.col("amount_residual"))
+
+
+def _aging(ledger: DataFrame, account_type: str, as_of: dt.date, amount) -> DataFrame:
     cutoff = F.lit(as_of)
     open_lines = ledger.where(
-        (F.col("account_type") == "asset_receivable")
+        (F.col("account_type") == account_type)
         & (F.col("posting_date") <= cutoff)
         & ~F.coalesce(F.col("is_reconciled"), F.lit(False))
         & (F.col("amount_residual") != 0)
@@ -33,7 +46,7 @@ def ar_aging(ledger: DataFrame, as_of: dt.date = dt.date(2024, 12, 31)) -> DataF
         .otherwise("over 90")
     )
     return open_lines.groupBy("source_company", "partner_id", bucket.alias("bucket")).agg(
-        F.sum("amount_residual").alias("open_amount"), F.count(F.lit(1)).alias("lines")
+        F.sum(amount).cast("decimal(28,2)").alias("open_amount"), F.count(F.lit(1)).alias("lines")
     )
 
 

@@ -285,6 +285,11 @@ def ar_aging(spark: SparkSession, source_dir: str) -> DataFrame:
     return receivables.ar_aging(_warehouse(spark, source_dir).fct_general_ledger)
 
 
+def ap_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open payables by due-date bucket as of 2024-12-31."""
+    return receivables.ap_aging(_warehouse(spark, source_dir).fct_general_ledger)
+
+
 def customer_payment_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     return receivables.customer_payment_delay(_warehouse(spark, source_dir).fct_general_ledger)
 
