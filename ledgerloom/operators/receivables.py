@@ -17,25 +17,30 @@ def ar_aging(ledger: DataFrame, as_of: dt.date = dt.date(2024, 12, 31)) -> DataF
     ``as_of``, not reconciled and with a non-zero residual.  Days overdue run
     from the due date, or the posting date when there is none.
     """
-    return _aging(ledger, "asset_receivable", as_of, F.col("amount_residual"))
+    residual = F.col("amount_residual")
+    return _aging(ledger, "asset_receivable", as_of, residual, residual != 0)
 
 
 def ap_aging(ledger: DataFrame, as_of: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
     """Open payable amounts owed per company, vendor and due-date bucket as of ``as_of``.
 
-    The mirror of :func:`ar_aging` on payable accounts; amounts owed are
-    shown positive (payable residuals are credits).
+    The mirror of :func:`ar_aging` on payable accounts, with amounts owed
+    shown positive.  Extracts often leave the residual of vendor bills
+    untracked (zero); an unreconciled payable line with no matching number
+    and a zero residual is then open for its whole balance.
     """
-    return _aging(ledger, "liability_payable", as_of, -F.col("amount_residual"))
+    untracked = (F.col("amount_residual") == 0) & F.col("matching_number").isNull()
+    owed = -F.when(untracked, F.col("balance")).otherwise(F.col("amount_residual"))
+    return _aging(ledger, "liability_payable", as_of, owed, owed != 0)
 
 
-def _aging(ledger: DataFrame, account_type: str, as_of: dt.date, amount) -> DataFrame:
+def _aging(ledger: DataFrame, account_type: str, as_of: dt.date, amount, is_open) -> DataFrame:
     cutoff = F.lit(as_of)
     open_lines = ledger.where(
         (F.col("account_type") == account_type)
         & (F.col("posting_date") <= cutoff)
         & ~F.coalesce(F.col("is_reconciled"), F.lit(False))
-        & (F.col("amount_residual") != 0)
+        & F.coalesce(is_open, F.lit(False))
     )
     overdue = F.datediff(cutoff, F.coalesce(F.col("due_date"), F.col("posting_date")))
     bucket = (
