@@ -14,7 +14,11 @@ CONFIRMED_STATES = ("sale", "done")
 
 
 def fct_sales_orders(
-    orders: DataFrame, partners: DataFrame, moves: DataFrame, loaded_at: Column | None = None
+    orders: DataFrame,
+    partners: DataFrame,
+    moves: DataFrame,
+    loaded_at: Column | None = None,
+    one_row_per_order: bool = False,
 ) -> DataFrame:
     """Staged orders with customer details and their posted customer invoices.
 
@@ -22,6 +26,11 @@ def fct_sales_orders(
     exactly; an order with N invoices becomes N rows, each carrying the full
     order total and the variance against that one invoice.  A hot customer
     only skews the partner join, which adaptive execution splits.
+
+    With ``one_row_per_order`` the invoices of an order are summed first, so
+    every order is one row and the variance is against all its invoices; the
+    invoice id, number, date, payment state are then those of the latest
+    invoice (highest id).
     """
     loaded_at = build_time() if loaded_at is None else loaded_at
     customers = partners.select(
@@ -42,6 +51,12 @@ def fct_sales_orders(
         "payment_state",
         F.col("amount_due").alias("invoice_amount_due"),
     )
+    if one_row_per_order:
+        invoices = invoices.groupBy("source_company", "order_number").agg(
+            F.max(F.struct("invoice_id", "invoice_number", "invoice_date", "payment_state")).alias("_last"),
+            F.sum("invoiced_amount").cast("decimal(18,2)").alias("invoiced_amount"),
+            F.sum("invoice_amount_due").cast("decimal(18,2)").alias("invoice_amount_due"),
+        ).select("source_company", "order_number", "_last.*", "invoiced_amount", "invoice_amount_due")
     joined = orders.join(customers, ["source_company", "customer_id"], "left").join(
         invoices, ["source_company", "order_number"], "left"
     )

@@ -30,7 +30,7 @@ from ledgerloom.operators import (
 )
 from ledgerloom.operators.versions import latest_version
 from ledgerloom.plans.publish import new_build_id, publish_table, publish_view
-from ledgerloom.plans.warehouse import CORE_MARTS, MART_LAYOUT, MARTS, Warehouse, build_warehouse
+from ledgerloom.plans.warehouse import CORE_MARTS, MART_LAYOUT, MART_OPTIONS, MARTS, Warehouse, build_warehouse
 from ledgerloom.sources import landing, validation
 from ledgerloom.sources.extracts import extract_path, load_extracts, read_extract
 from ledgerloom.sources.schemas import SOURCE_TABLES
@@ -51,7 +51,13 @@ def _published_mart(spark: SparkSession, source_dir: str, name: str) -> DataFram
     warehouse = _warehouse(spark, source_dir)
     partition_by, cluster_by = MART_LAYOUT[name]
     stored = publish_table(
-        spark, warehouse.mart(name), name, build_id=new_build_id(), partition_by=partition_by, cluster_by=cluster_by
+        spark,
+        warehouse.mart(name),
+        name,
+        build_id=new_build_id(),
+        partition_by=partition_by,
+        cluster_by=cluster_by,
+        options=MART_OPTIONS.get(name),
     )
     _log_declared_checks(name, stored)
     return stored

@@ -31,6 +31,20 @@ def _check_name(name: str) -> str:
     return name
 
 
+def schema_name(custom: str | None, default: str, target: str = "dev") -> str:
+    """Where a published object lives.
+
+    No custom name: the default schema.  On the ``prod`` target: the custom
+    name itself.  Elsewhere: ``<default>_<custom>``, so development builds
+    never overwrite production marts.  Names are trimmed.
+    """
+    if custom is None or not custom.strip():
+        return default
+    if target == "prod":
+        return custom.strip()
+    return f"{default}_{custom.strip()}"
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a staged result to SQL users as the session view ``name``."""
     df.createOrReplaceTempView(_check_name(name))
@@ -45,13 +59,16 @@ def publish_table(
     build_id: str | None = None,
     partition_by: Sequence[str] = (),
     cluster_by: Sequence[str] = (),
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Write ``df`` as a new version of mart ``database.name`` and repoint the view.
 
     ``partition_by`` lays the files out in folders (for partition pruning);
     ``cluster_by`` range-partitions and sorts rows before writing, so each
     task writes few, well-clustered files and a hot partition value is
-    split across tasks by the remaining columns.  Returns the published view.
+    split across tasks by the remaining columns.  ``options`` are Parquet
+    writer options (for example a bloom filter on a lookup key).  Returns
+    the published view.
     """
     _check_name(name)
     _check_name(database)
@@ -65,7 +82,7 @@ def publish_table(
         out = out.repartitionByRange(*[F.col(c).asc_nulls_last() for c in order]).sortWithinPartitions(
             *order
         )
-    writer = out.write.format("parquet").mode("errorifexists")
+    writer = out.write.format("parquet").mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(f"{database}.{version}")

@@ -34,6 +34,12 @@ MARTS: tuple[str, ...] = (
 )
 CORE_MARTS: tuple[str, ...] = ("dim_account", "fct_general_ledger", "fct_trial_balance")
 
+# Parquet writer options per mart: bloom filters on keys looked up one at a time.
+MART_OPTIONS: dict[str, dict[str, str]] = {
+    "fct_general_ledger": {"parquet.bloom.filter.enabled#gl_line_key": "true"},
+    "bridge_sales_to_gl": {"parquet.bloom.filter.enabled#order_number": "true"},
+}
+
 # File layout of each published mart: (partition folders, clustering columns).
 MART_LAYOUT: dict[str, tuple[tuple[str, ...], tuple[str, ...]]] = {
     "dim_account": ((), ()),
@@ -256,6 +262,7 @@ def build_warehouse(
             build_id=build_id,
             partition_by=partition_by,
             cluster_by=cluster_by,
+            options=MART_OPTIONS.get(name),
         )
         warehouse.use_stored(name, stored)
         published[name] = stored

@@ -152,3 +152,26 @@ def test_drill_through(warehouse):
     assert order_drill_through(warehouse.bridge_sales_to_gl, "S1").count() == 4
     assert order_drill_through(warehouse.bridge_sales_to_gl, "S1", "co_b").count() == 0
     assert order_drill_through(warehouse.bridge_sales_to_gl, "s1").count() == 0
+
+
+def test_one_row_per_order_option(warehouse):
+    from ledgerloom.operators.sales import fct_sales_orders
+
+    rows = fct_sales_orders(
+        warehouse.staged("stg_sale_order"),
+        warehouse.staged("stg_res_partner"),
+        warehouse.staged("stg_account_move"),
+        one_row_per_order=True,
+    ).collect()
+    by_number = {r.order_number: r for r in rows}
+    assert len(rows) == 2
+    assert by_number["S1"].invoiced_amount == D("30000.00") and by_number["S1"].invoice_variance == D("0.00")
+    assert by_number["S1"].invoice_id == 2
+
+
+def test_schema_names():
+    from ledgerloom.plans.publish import schema_name
+
+    assert schema_name(None, "analytics") == "analytics"
+    assert schema_name(" marts ", "analytics", "prod") == "marts"
+    assert schema_name("marts", "analytics", "dev") == "analytics_marts"
