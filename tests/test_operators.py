@@ -3,7 +3,6 @@
 Rows built here are invented for the tests.
 """
 
-import datetime as dt
 import random
 from decimal import Decimal as D
 
