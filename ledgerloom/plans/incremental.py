@@ -125,6 +125,15 @@ def _record(spark: SparkSession, store: VersionStore, batch_id: str, state: str,
     _progress(spark, store).setdefault(batch_id, {})[state] = attempt
 
 
+def _touched(df: DataFrame) -> list[int]:
+    """Bucket ids present in ``df`` (at most the bucket count), as a literal list.
+
+    A literal list becomes a partition filter, so only touched buckets of the
+    store are listed and read.
+    """
+    return [r[0] for r in df.select("_bucket").distinct().collect()]
+
+
 def _overwrite_buckets(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
@@ -168,8 +177,7 @@ def _merged_totals(
     if stored is None:
         return delta
     # every stored group of a touched bucket is rewritten, changed or not
-    touched = delta.select("_bucket").distinct()
-    current = stored.join(touched, "_bucket", "left_semi").select(*groups, *names, "_rows", "_bucket")
+    current = stored.where(F.col("_bucket").isin(_touched(delta))).select(*groups, *names, "_rows", "_bucket")
     return totals(current.unionByName(delta.select(*groups, *names, "_rows", "_bucket")), ["_bucket", *groups])
 
 
@@ -191,8 +199,7 @@ def merge_batch(spark: SparkSession, store: VersionStore, batch: DataFrame, batc
         merged = incoming
         current = None
     else:
-        touched = incoming.select("_bucket").distinct()
-        current = stored.join(touched, "_bucket", "left_semi").select(*incoming.columns)
+        current = stored.where(F.col("_bucket").isin(_touched(incoming))).select(*incoming.columns)
         merged = latest_version(current.unionByName(incoming), keys, store.version_col)
     merged.write.mode("errorifexists").parquet(f"{attempt}/rows")
     if store.rollup is not None:
