@@ -30,7 +30,15 @@ from ledgerloom.operators import (
 )
 from ledgerloom.operators.versions import latest_version
 from ledgerloom.plans.publish import new_build_id, publish_table, publish_view
-from ledgerloom.plans.warehouse import CORE_MARTS, MART_LAYOUT, MART_OPTIONS, MARTS, Warehouse, build_warehouse
+from ledgerloom.plans.warehouse import (
+    CORE_MARTS,
+    MART_DESCRIPTIONS,
+    MART_LAYOUT,
+    MART_OPTIONS,
+    MARTS,
+    Warehouse,
+    build_warehouse,
+)
 from ledgerloom.sources import landing, validation
 from ledgerloom.sources.extracts import extract_path, load_extracts, read_extract
 from ledgerloom.sources.schemas import SOURCE_TABLES
@@ -58,6 +66,7 @@ def _published_mart(spark: SparkSession, source_dir: str, name: str) -> DataFram
         partition_by=partition_by,
         cluster_by=cluster_by,
         options=MART_OPTIONS.get(name),
+        comment=MART_DESCRIPTIONS.get(name),
     )
     _log_declared_checks(name, stored)
     return stored

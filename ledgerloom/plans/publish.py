@@ -60,6 +60,7 @@ def publish_table(
     partition_by: Sequence[str] = (),
     cluster_by: Sequence[str] = (),
     options: dict[str, str] | None = None,
+    comment: str | None = None,
 ) -> DataFrame:
     """Write ``df`` as a new version of mart ``database.name`` and repoint the view.
 
@@ -87,5 +88,8 @@ def publish_table(
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(f"{database}.{version}")
     select_list = ", ".join(f"`{c}`" for c in columns)
-    spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {select_list} FROM {database}.{version}")
+    described = " COMMENT '" + comment.replace("'", "''") + "'" if comment else ""
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {database}.{name}{described} AS SELECT {select_list} FROM {database}.{version}"
+    )
     return spark.table(f"{database}.{name}")

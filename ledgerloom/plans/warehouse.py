@@ -34,6 +34,18 @@ MARTS: tuple[str, ...] = (
 )
 CORE_MARTS: tuple[str, ...] = ("dim_account", "fct_general_ledger", "fct_trial_balance")
 
+# Catalog descriptions of the published marts.
+MART_DESCRIPTIONS: dict[str, str] = {
+    "dim_account": "Chart of accounts with statement section, statement type, normal balance and level",
+    "fct_general_ledger": "Every posted journal line with its posted header, account attributes and periods",
+    "fct_trial_balance": "Monthly debit, credit and signed balance per company and account, with year-to-date balance",
+    "fct_sales_orders": "Sales orders with customer details and matching posted customer invoices, one row per invoice",
+    "dim_customers": "Active customers with lifetime order metrics, ledger revenue and spend segment",
+    "bridge_sales_to_gl": "Sales orders linked to every ledger line of their customer invoices; order_total repeats",
+    "fct_stock_movements": "Completed stock moves with SKU, direction relative to the vendor location and value",
+    "bridge_stock_to_gl": "Completed stock moves linked to their valuation ledger lines; stock_move_value repeats",
+}
+
 # Parquet writer options per mart: bloom filters on keys looked up one at a time.
 MART_OPTIONS: dict[str, dict[str, str]] = {
     "fct_general_ledger": {"parquet.bloom.filter.enabled#gl_line_key": "true"},
@@ -263,6 +275,7 @@ def build_warehouse(
             partition_by=partition_by,
             cluster_by=cluster_by,
             options=MART_OPTIONS.get(name),
+            comment=MART_DESCRIPTIONS.get(name),
         )
         warehouse.use_stored(name, stored)
         published[name] = stored

@@ -86,6 +86,8 @@ def test_build_publishes_and_prunes_partitions(spark, small_dir):
     assert len(counts) == 8 and all(n > 0 for n in counts.values())
     again = Warehouse(load_extracts(spark, small_dir), loaded_at=F.lit(dt.datetime(2024, 1, 1)).cast("timestamp"))
     assert {r.mart: r.row_count for r in build_warehouse(spark, again, database="built").collect()} == counts
+    described = spark.sql("DESCRIBE TABLE EXTENDED built.fct_general_ledger").where("col_name = 'Comment'").collect()
+    assert described and "posted journal line" in described[0].data_type
     ledger = spark.table("built.fct_general_ledger")
     assert ledger.columns[:3] == ["gl_line_key", "gl_line_id", "move_key"]
     plan = ledger.where("source_company = 'kestrel' AND fiscal_year = 2023")._jdf.queryExecution().executedPlan().toString()
