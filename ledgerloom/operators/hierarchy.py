@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerloom.config import shared_checkpoint_dir
 
 
-def resolve_parent_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_parent_chains(nodes: DataFrame) -> DataFrame:
     """Root and depth of every node of a parent forest, within each company.
 
     ``nodes`` has ``source_company, id, parent_id`` with one row per
@@ -46,7 +46,9 @@ def resolve_parent_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     state = state.join(roots, ["source_company", "anc"]).checkpoint()
     total = state.count()
     rounds = 0
-    while rounds < max_rounds and (1 << rounds) <= 2 * total:
+    # after r rounds every unfinished node has followed 2**r links; once that
+    # exceeds the node count, every node still unfinished leads into a cycle
+    while (1 << rounds) <= 2 * total:
         pending = state.where(~F.col("done")).limit(1).count()
         if pending == 0:
             break
@@ -156,7 +158,7 @@ def normalized_email(email: str | Column) -> Column:
     return F.when(cleaned != "", cleaned)
 
 
-def cross_company_customer_match(partners: DataFrame, max_rounds: int = 100) -> DataFrame:
+def cross_company_customer_match(partners: DataFrame) -> DataFrame:
     """Group partner records of all companies that share a normalized tax id or e-mail.
 
     Groups are connected components of the "shares a value" relation.  They
@@ -185,15 +187,19 @@ def cross_company_customer_match(partners: DataFrame, max_rounds: int = 100) ->
         .checkpoint()
     )
     labels = base.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         by_value = links.join(labels, "node").groupBy("value").agg(F.min("label").alias("vlabel"))
         offered = links.join(by_value, "value").groupBy("node").agg(F.min("vlabel").alias("offer"))
+        proposed = labels.join(offered, "node", "left").select(
+            "node", F.col("label").alias("_old"), F.least("label", F.coalesce("offer", "label")).alias("label")
+        )
+        hop = proposed.select(F.col("node").alias("label"), F.col("label").alias("_hop"))
         updated = (
-            labels.join(offered, "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_moved"))
+            proposed.join(hop, "label", "left")
+            .select("node", "_old", F.least("label", F.coalesce("_hop", "label")).alias("label"))
             .checkpoint()
         )
-        moved = updated.where(F.col("_moved")).limit(1).count()
+        moved = updated.where(F.col("label") < F.col("_old")).limit(1).count()
         labels = updated.select("node", "label")
         if moved == 0:
             break

@@ -196,3 +196,10 @@ def test_levels_segments_and_directions(spark):
     moves = spark.createDataFrame([(8, 12), (12, 8), (8, 8), (None, None), (12, 9)], "a long, b long")
     assert [r[0] for r in moves.select(classify.movement_type("a", "b")).collect()] == [
         "Incoming", "Outgoing", "Incoming", "Internal", "Internal"]
+
+
+def test_cross_company_match_long_chain(spark):
+    # made-up chain: partner i shares a tax id with i+1 and an e-mail with i-1, 300 links long
+    rows = [dict(id=i, source_company="kestrel", vat=f"T{i // 2}", email=f"e{(i + 1) // 2}@x.org", commercial_partner_id=i) for i in range(1, 302)]
+    out = cross_company_customer_match(extract(spark, "res_partner", rows)).collect()
+    assert {r.group_id for r in out} == {"kestrel:1"} and {r.group_size for r in out} == {301}
