@@ -215,7 +215,7 @@ def customer_rfm_scores(orders: DataFrame, as_of: dt.date = dt.date(2025, 1, 1))
     Scores use exact ranks (``5 - floor(5 * (rank - 1) / n)``), computed by
     :func:`rank_within_groups` so a large company is ranked across many tasks.
     """
-    cutoff = F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz")
+    cutoff = F.lit(as_of.isoformat()).cast("timestamp_ntz")  # midnight, read without a time zone
     per_customer = (
         _confirmed(orders)
         .where(F.col("order_date") < cutoff)
