@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -64,10 +63,14 @@ def publish_table(
 ) -> DataFrame:
     """Write ``df`` as a new version of mart ``database.name`` and repoint the view.
 
-    ``partition_by`` lays the files out in folders (for partition pruning);
-    ``cluster_by`` range-partitions and sorts rows before writing, so each
-    task writes few, well-clustered files and a hot partition value is
-    split across tasks by the remaining columns.  ``options`` are Parquet
+    ``partition_by`` lays the files out in folders (for partition pruning).
+    Rows are rebalanced on the partition columns before writing: adaptive
+    execution sizes the write tasks from the measured shuffle, splitting a
+    hot partition value (say one company holding a third of the rows) across
+    several tasks and merging small ones, without an extra pass over the
+    data.  Within each task rows are sorted by the partition columns and
+    ``cluster_by``, so files carry tight min/max statistics for those
+    columns.  ``options`` are Parquet
     writer options (for example a bloom filter on a lookup key).  Returns
     the published view.
     """
@@ -80,9 +83,7 @@ def publish_table(
     out = df
     order = [*partition_by, *[c for c in cluster_by if c not in partition_by]]
     if order:
-        out = out.repartitionByRange(*[F.col(c).asc_nulls_last() for c in order]).sortWithinPartitions(
-            *order
-        )
+        out = out.hint("rebalance", *partition_by).sortWithinPartitions(*order)
     writer = out.write.format("parquet").mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
