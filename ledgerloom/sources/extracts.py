@@ -74,6 +74,21 @@ def consolidate(frames: Mapping[str, DataFrame], table: str) -> DataFrame:
     return reduce(DataFrame.unionByName, tagged)
 
 
+def load_company_folders(
+    spark: SparkSession, folders: Mapping[str, str], tables: Iterable[str] = SOURCE_TABLES
+) -> dict[str, DataFrame]:
+    """Read per-company landing folders and consolidate each table.
+
+    ``folders`` maps a company code to the folder holding that company
+    database's ``<table>.parquet`` files (which need no ``source_company``
+    column).  Each table becomes one DataFrame over all companies.
+    """
+    return {
+        t: consolidate({co: spark.read.parquet(extract_path(folder, t)) for co, folder in folders.items()}, t)
+        for t in tables
+    }
+
+
 def read_jdbc_company_table(
     spark: SparkSession,
     url: str,

@@ -102,3 +102,20 @@ def test_ledger_plan_is_jvm_only_and_broadcasts_accounts(spark, small_dir):
     assert "BroadcastExchange" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_company_folders_round_trip(spark, small_dir, tmp_path):
+    from ledgerloom.sources.extracts import load_company_folders
+
+    combined = load_extracts(spark, small_dir, ["res_partner", "account_move"])
+    companies = [r[0] for r in combined["res_partner"].select("source_company").distinct().collect()]
+    folders = {}
+    for co in companies:
+        folder = tmp_path / co
+        for table, df in combined.items():
+            df.where(F.col("source_company") == co).drop("source_company").write.parquet(str(folder / f"{table}.parquet"))
+        folders[co] = str(folder)
+    rebuilt = load_company_folders(spark, folders, ["res_partner", "account_move"])
+    for table, df in combined.items():
+        assert rebuilt[table].schema == df.schema
+        assert rebuilt[table].exceptAll(df).count() == 0 and df.exceptAll(rebuilt[table]).count() == 0
