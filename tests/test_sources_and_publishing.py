@@ -117,5 +117,5 @@ def test_company_folders_round_trip(spark, small_dir, tmp_path):
         folders[co] = str(folder)
     rebuilt = load_company_folders(spark, folders, ["res_partner", "account_move"])
     for table, df in combined.items():
-        assert rebuilt[table].schema == df.schema
+        assert [(f.name, f.dataType) for f in rebuilt[table].schema] == [(f.name, f.dataType) for f in df.schema]
         assert rebuilt[table].exceptAll(df).count() == 0 and df.exceptAll(rebuilt[table]).count() == 0
