@@ -35,6 +35,11 @@ def check_not_null(df: DataFrame, column: str, checked: str | None = None) -> Da
     )
 
 
+def rows_with_null(df: DataFrame, column: str) -> DataFrame:
+    """The rows that fail a not-null test on ``column``."""
+    return df.where(F.col(column).isNull())
+
+
 def check_accepted_values(
     df: DataFrame, column: str, values: Iterable[str], checked: str | None = None
 ) -> DataFrame:

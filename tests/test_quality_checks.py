@@ -28,6 +28,7 @@ def test_checks_report_planted_violations(spark):
     unique = sorted((r.checked, r.occurrences) for r in quality.unique_key_checks(bad_dim, bad_gl).collect())
     # the two re-tagged ledger lines keep their keys, so each key now occurs twice
     assert unique == [("dim_account.account_key", 2), ("fct_general_ledger.gl_line_key", 2), ("fct_general_ledger.gl_line_key", 2)]
+    assert quality.rows_with_null(bad_dim, "account_code").count() == 1
     nulls = {r.checked: r.null_rows for r in quality.not_null_checks(bad_dim, bad_gl, tb).collect()}
     assert nulls["dim_account.account_key"] == 1 and nulls["dim_account.account_code"] == 1
     accepted = {(r.checked, r.value, r.occurrences) for r in quality.accepted_value_checks(bad_dim, bad_gl, w.config.companies).collect()}
