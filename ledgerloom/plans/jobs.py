@@ -435,11 +435,11 @@ def partner_data_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unread_source_landing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land the unread source tables rebuilt from the extracts' references; rows per table and company."""
-    derived = landing.derived_unread_sources(load_extracts(spark, source_dir))
+    """Land the unread source tables (their extracts, or rebuilt from references); rows per table and company."""
+    tables = landing.unread_sources(spark, source_dir, load_extracts(spark, source_dir))
     build_id = new_build_id()
     counts = []
-    for table, df in derived.items():
+    for table, df in tables.items():
         stored = publish_table(spark, df, table, database="landing", build_id=build_id)
         counts.append(
             stored.groupBy("source_company")

@@ -1,9 +1,9 @@
 """Landing the declared company tables that the marts do not read.
 
-Journals, pickings, locations, product templates, currencies and purchase
-order lines are declared sources of every company database but feed no mart.
-When their extracts are available they are conformed and landed as they
-are.  When they are not, the landing job reconstructs each table's keys and
+Journals, pickings, locations, product templates, currencies, purchase
+orders and purchase order lines are declared sources of every company
+database but feed no mart.  When their extracts are available they are
+landed as they are (latest version of each record).  When they are not, the landing job reconstructs each table's keys and
 usage from the references that the read extracts hold (for example every
 ``journal_id`` of the journal entries), so downstream users get a complete
 list of the entities the warehouse refers to.
@@ -14,10 +14,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ledgerloom.operators.versions import latest_version
+from ledgerloom.sources.extracts import extract_path
+from ledgerloom.sources.schemas import UNREAD_SOURCE_TABLES
 
 # Names of the stock location roles used by the inventory marts.
 LOCATION_ROLES = {8: "vendors", 9: "customers", 12: "main stock", 13: "output", 14: "inventory adjustment", 15: "scrap"}
@@ -113,3 +116,37 @@ def derived_unread_sources(extracts: Mapping[str, DataFrame]) -> dict[str, DataF
         "res_currency": currencies,
         "purchase_order_line": purchase_lines,
     }
+
+
+def read_unread_extract(spark: SparkSession, source_dir: str, table: str) -> DataFrame | None:
+    """An extract of a declared-but-unread table as landed, or None when there is none.
+
+    Its columns are not declared, so the extract is taken as it is; it must
+    carry ``source_company`` and ``id``, and is reduced to the latest version
+    of every record when it has a ``write_date``.
+    """
+    try:
+        df = spark.read.parquet(extract_path(source_dir, table))
+    except AnalysisException:
+        return None
+    missing = {"source_company", "id"} - set(df.columns)
+    if missing:
+        raise ValueError(f"{table}: extract lacks {sorted(missing)}")
+    return latest_version(df) if "write_date" in df.columns else df.dropDuplicates(["source_company", "id"])
+
+
+def unread_sources(spark: SparkSession, source_dir: str, extracts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each unread source table: its own extract when landed, else rebuilt from references.
+
+    A table that has neither (purchase orders, when no extract is landed) is
+    left out.
+    """
+    derived = derived_unread_sources(extracts)
+    out = {}
+    for table in UNREAD_SOURCE_TABLES:
+        landed = read_unread_extract(spark, source_dir, table)
+        if landed is not None:
+            out[table] = landed
+        elif table in derived:
+            out[table] = derived[table]
+    return out

@@ -119,3 +119,22 @@ def test_company_folders_round_trip(spark, small_dir, tmp_path):
     for table, df in combined.items():
         assert [(f.name, f.dataType) for f in rebuilt[table].schema] == [(f.name, f.dataType) for f in df.schema]
         assert rebuilt[table].exceptAll(df).count() == 0 and df.exceptAll(rebuilt[table]).count() == 0
+
+
+def test_unread_sources_prefer_landed_extracts(spark, small_dir, tmp_path):
+    import shutil
+
+    from ledgerloom.sources import landing
+
+    folder = tmp_path / "landing"
+    shutil.copytree(small_dir, folder)
+    # a made-up journal extract, one journal landed twice in two versions
+    journals = spark.createDataFrame(
+        [(1, "kestrel", "Sales", dt.datetime(2024, 1, 1)), (1, "kestrel", "Sales journal", dt.datetime(2024, 2, 1))],
+        "id long, source_company string, name string, write_date timestamp_ntz",
+    )
+    journals.write.parquet(str(folder / "account_journal.parquet"))
+    tables = landing.unread_sources(spark, str(folder), load_extracts(spark, str(folder)))
+    assert [r.name for r in tables["account_journal"].collect()] == ["Sales journal"]
+    assert "purchase_order" not in tables and "stock_location" in tables
+    assert tables["stock_location"].where("id = 12").select("role").first()[0] == "main stock"
