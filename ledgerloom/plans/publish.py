@@ -70,9 +70,9 @@ def publish_table(
     several tasks and merging small ones, without an extra pass over the
     data.  Within each task rows are sorted by the partition columns and
     ``cluster_by``, so files carry tight min/max statistics for those
-    columns.  ``options`` are Parquet
-    writer options (for example a bloom filter on a lookup key).  Returns
-    the published view.
+    columns.  ``options`` are Parquet writer options (for example a bloom
+    filter on a lookup key); ``comment`` becomes the view's catalog
+    description.  Returns the published view.
     """
     _check_name(name)
     _check_name(database)
