@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.versions import latest_version
@@ -160,3 +160,45 @@ def unmatched_invoice_origins(moves: DataFrame, raw_orders: DataFrame) -> DataFr
     return invoices.join(names, ["source_company", "invoice_origin"], "left_anti").select(
         "source_company", "move_id", "move_name", "invoice_origin", "amount_total"
     )
+
+
+def dso_monthly(ledger: DataFrame) -> DataFrame:
+    """Days sales outstanding per company and month.
+
+    ``closing_receivable`` is the running sum of debit minus credit on
+    receivable accounts up to the month; ``revenue`` is credit minus debit on
+    Revenue lines in the month; ``dso = closing_receivable * days_in_month /
+    revenue`` when the month has positive revenue, else NULL.  One row per
+    company month with receivable or revenue activity.
+    """
+    receivable = F.col("account_type") == "asset_receivable"
+    revenue = F.col("financial_statement_section") == "Revenue"
+    zero = F.lit(0).cast("decimal(19,2)")
+    monthly = (
+        ledger.where(receivable | revenue)
+        .groupBy("source_company", "posting_month")
+        .agg(
+            F.sum(F.when(receivable, F.col("debit") - F.col("credit")).otherwise(zero)).alias("_ar_change"),
+            F.sum(F.when(revenue, F.col("credit") - F.col("debit")).otherwise(zero)).cast("decimal(29,2)").alias("revenue"),
+        )
+    )
+    running = (
+        Window.partitionBy("source_company")
+        .orderBy(F.col("posting_month").asc_nulls_last())
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    days = F.dayofmonth(F.last_day("posting_month"))
+    with_balance = monthly.withColumn(
+        "closing_receivable", F.sum("_ar_change").over(running).cast("decimal(38,2)")
+    )
+    return with_balance.select(
+        "source_company",
+        "posting_month",
+        "closing_receivable",
+        "revenue",
+        days.cast("int").alias("days_in_month"),
+        F.when(
+            F.col("revenue") > 0,
+            (F.col("closing_receivable") * 100).cast("double") * days / (F.col("revenue") * 100).cast("double"),
+        ).alias("dso"),
+    )

@@ -305,6 +305,10 @@ def ap_aging(spark: SparkSession, source_dir: str) -> DataFrame:
     return receivables.ap_aging(_warehouse(spark, source_dir).fct_general_ledger)
 
 
+def dso_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return receivables.dso_monthly(_warehouse(spark, source_dir).fct_general_ledger)
+
+
 def customer_payment_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     return receivables.customer_payment_delay(_warehouse(spark, source_dir).fct_general_ledger)
 
