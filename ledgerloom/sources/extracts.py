@@ -23,15 +23,13 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "extract") -> Data
     :class:`MissingColumnError`.  Only the declared columns reach the scan,
     so Parquet reads no more than the schema names.
     """
-    present = set(df.columns)
-    missing = [f.name for f in schema.fields if f.name not in present]
+    found = {f.name: f.dataType for f in df.schema.fields}
+    missing = [f.name for f in schema.fields if f.name not in found]
     if missing:
         raise MissingColumnError(f"{table}: missing declared columns {missing}")
     return df.select(
         *[
-            (F.col(f.name) if df.schema[f.name].dataType == f.dataType else F.col(f.name).cast(f.dataType)).alias(
-                f.name
-            )
+            F.col(f.name) if found[f.name] == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
             for f in schema.fields
         ]
     )
@@ -43,8 +41,18 @@ def extract_path(source_dir: str, table: str) -> str:
 
 
 def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one Parquet extract of ``table`` with its declared schema."""
-    return conform(spark.read.parquet(path), source_schema(table), table)
+    """Read one Parquet extract of ``table`` with its declared schema.
+
+    When the files already carry every declared column with its declared
+    type, the declared schema is handed to the reader directly; otherwise
+    columns are selected and cast one by one.
+    """
+    declared = source_schema(table)
+    raw = spark.read.parquet(path)
+    found = {f.name: f.dataType for f in raw.schema.fields}
+    if all(found.get(f.name) == f.dataType for f in declared.fields):
+        return spark.read.schema(declared).parquet(path)
+    return conform(raw, declared, table)
 
 
 def load_extracts(
