@@ -138,3 +138,19 @@ def test_unread_sources_prefer_landed_extracts(spark, small_dir, tmp_path):
     assert [r.name for r in tables["account_journal"].collect()] == ["Sales journal"]
     assert "purchase_order" not in tables and "stock_location" in tables
     assert tables["stock_location"].where("id = 12").select("role").first()[0] == "main stock"
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from ledgerloom.operators.joins import broadcast_if_small, has_at_most
+
+    big = spark.range(0, 1000).withColumnRenamed("id", "k")
+    small = spark.range(0, 10).withColumnRenamed("id", "k")
+    assert has_at_most(small, 10) and not has_at_most(small, 9)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = big.join(broadcast_if_small(small, 10), "k")._jdf.queryExecution().executedPlan().toString()
+        unhinted = big.join(broadcast_if_small(small, 9), "k")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in hinted
+    assert "BroadcastHashJoin" not in unhinted
