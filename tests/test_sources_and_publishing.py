@@ -154,3 +154,16 @@ def test_broadcast_only_below_the_bound(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in hinted
     assert "BroadcastHashJoin" not in unhinted
+
+
+def test_copies_collapse_before_the_shuffle(spark):
+    from ledgerloom.operators.versions import latest_version
+
+    # a made-up extract where one key holds a third of the rows as exact copies
+    rows = [("hot", 1, dt.datetime(2024, 1, 1), "same")] * 300 + [("c", i, dt.datetime(2024, 1, 1), "x") for i in range(600)]
+    df = spark.createDataFrame(rows, "source_company string, id long, write_date timestamp_ntz, payload string")
+    out = latest_version(df)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    partial = plan.index("row_number(), 1, Partial")
+    assert plan.index("Exchange hashpartitioning") < partial  # the partial limit sits below the exchange
+    assert out.count() == 601 and out.where("source_company = 'hot'").count() == 1
