@@ -13,6 +13,7 @@ from ledgerloom.config import shared_checkpoint_dir
 from ledgerloom.llm.bpe import decode_column, encode_column
 from ledgerloom.llm.mixing import mix_sources
 from ledgerloom.llm.quality_rules import judge, measure_documents, thresholds
+from ledgerloom.llm.repeats import remove_repeats
 from ledgerloom.llm.secret_scan import KINDS, secret_spans
 from ledgerloom.llm.simhash import fingerprint_column, near_duplicate_groups
 from ledgerloom.llm.token_counts import count_column
@@ -42,6 +43,15 @@ def sha256_text(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without the long strings that occur earlier."""
+    cut = remove_repeats(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256"
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document enter a mix of all sources by weight."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
