@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from ledgerloom.config import shared_checkpoint_dir
 from ledgerloom.llm.bpe import decode_column, encode_column
 from ledgerloom.llm.mixing import mix_sources
+from ledgerloom.llm.neighbours import nearest_neighbours
+from ledgerloom.llm.quality_model import TRAINING_ROWS, fit_quality_model, score_column
 from ledgerloom.llm.quality_rules import judge, measure_documents, thresholds
 from ledgerloom.llm.repeats import remove_repeats
 from ledgerloom.llm.secret_scan import KINDS, secret_spans
@@ -23,6 +25,9 @@ from ledgerloom.llm.vocabulary import tokenizer_file
 #: Largest context, in tokens, that a document should fit into.
 TOKEN_LIMIT = 1024
 
+#: Documents that score at least this much are predicted to be good.
+GOOD_SCORE = 0.3
+
 #: Host, path and action of the crawl's url rules.
 URL_RULES = [
     ("net", "/", "block"),
@@ -52,6 +57,24 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, F.col("vec_id") % 20 == 0)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document by a model fitted on labels outside the held-out fifth."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = read_table(spark, folder, "labels").where(~held_out & F.col("quality").isNotNull())
+    # A fixed choice of labelled documents, the same in every run.
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS).select("doc_id", F.col("quality").alias("label"))
+    machine = fit_quality_model(docs.join(F.broadcast(chosen), "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score_column(machine, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document enter a mix of all sources by weight."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
