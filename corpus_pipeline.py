@@ -12,18 +12,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.config import shared_checkpoint_dir
 from ledgerloom.llm.bpe import decode_column, encode_column
 from ledgerloom.llm.mixing import mix_sources
 from ledgerloom.llm.quality_rules import judge, measure_documents, thresholds
 from ledgerloom.llm.secret_scan import redact, secret_spans
 from ledgerloom.llm.simhash import fingerprint_column, near_duplicate_groups
+from ledgerloom.llm.text import prepare_session
 from ledgerloom.llm.vocabulary import tokenizer_file
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    shared_checkpoint_dir(spark)
+    prepare_session(spark)
     measured = measure_documents(docs)
     return judge(measured, thresholds(measured)).where("quality.kept").select(docs.columns)
 
@@ -33,7 +33,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     Documents without an id stay.
     """
-    shared_checkpoint_dir(spark)
+    prepare_session(spark)
     prints = docs.select("doc_id", fingerprint_column(F.col("text")).alias("print")).checkpoint()
     groups = near_duplicate_groups(prints).withColumnRenamed("print", "of")
     copies = prints.join(groups, F.col("print") == F.col("of")).where("doc_id <> component_id").select("doc_id")
@@ -42,6 +42,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with secrets replaced by a mark."""
+    prepare_session(spark)
     found = docs.withColumn("_spans", secret_spans(F.col("text")))
     clean = found.withColumn("text", redact(F.col("text"), F.col("_spans")))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
@@ -49,7 +50,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated or left out so that every source meets its share of the words."""
-    shared_checkpoint_dir(spark)
+    prepare_session(spark)
     mixed = mix_sources(docs)
     copies = F.explode(F.array_repeat(F.lit(0), F.col("mix.copies").cast("int")))
     return mixed.withColumn("_copy", copies).select(docs.columns)
@@ -57,6 +58,7 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document and the normalised text that they decode to."""
+    prepare_session(spark)
     tokenizer = tokenizer_file("word_bpe_49k.json")
     encoded = docs.select("doc_id", "lang", "source", encode_column(spark, F.col("text"), tokenizer).alias("token_ids"))
     return encoded.select(

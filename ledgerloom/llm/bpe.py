@@ -23,7 +23,7 @@ from ledgerloom.llm.text import str_values
 from ledgerloom.llm.vocabulary import WordPattern, is_latin, parse_vocabulary, read_vocabulary, text_chunks
 
 #: Merged words that a Python worker remembers before it starts afresh.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 250_000
 
 _WORDS = WordPattern("'s|'t|'re|'ve|'m|'ll|'d|[{L}]+|[{N}]|[^{S}{L}{N}]+")
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.config import shared_checkpoint_dir
 from ledgerloom.llm.bpe import decode_column, encode_column
 from ledgerloom.llm.mixing import mix_sources
 from ledgerloom.llm.neighbours import nearest_neighbours
@@ -18,6 +17,7 @@ from ledgerloom.llm.quality_rules import judge, measure_documents, thresholds
 from ledgerloom.llm.repeats import remove_repeats
 from ledgerloom.llm.secret_scan import KINDS, secret_spans
 from ledgerloom.llm.simhash import fingerprint_column, near_duplicate_groups
+from ledgerloom.llm.text import prepare_session
 from ledgerloom.llm.token_counts import count_column
 from ledgerloom.llm.url_rules import apply_url_rules
 from ledgerloom.llm.vocabulary import tokenizer_file
@@ -38,8 +38,8 @@ URL_RULES = [
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One table of the folder; jobs on it may cut lineage in the shared checkpoint folder."""
-    shared_checkpoint_dir(spark)
+    """One table of the folder, in a session prepared for jobs over whole texts."""
+    prepare_session(spark)
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 

@@ -3,6 +3,18 @@
 from __future__ import annotations
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from ledgerloom.config import shared_checkpoint_dir
+
+#: Bytes of an Arrow batch.  Spark counts 10,000 rows, which is too much for long texts.
+BATCH_BYTES = 8 << 20
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """What jobs over whole texts need of a session: the shared checkpoint folder and small Arrow batches."""
+    shared_checkpoint_dir(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def utf8_values(column: pa.Array) -> list[bytes]:
