@@ -14,7 +14,7 @@ from ledgerloom.functions.classify import (
 )
 from ledgerloom.functions.keys import surrogate_key
 from ledgerloom.functions.periods import month_start, quarter_start
-from ledgerloom.operators.joins import broadcast_if_small
+from ledgerloom.operators.joins import broadcast_if_small, join_spreading_hot_keys
 
 
 def build_time() -> Column:
@@ -89,7 +89,7 @@ def fct_general_ledger(
     chart = broadcast_if_small(
         accounts.select("source_company", "account_id", *ACCOUNT_ATTRIBUTES), max_broadcast_accounts
     )
-    joined = lines.join(headers, ["source_company", "move_id"], "inner").join(
+    joined = join_spreading_hot_keys(lines, headers, ["source_company", "move_id"]).join(
         chart, ["source_company", "account_id"], "left"
     )
     return joined.select(

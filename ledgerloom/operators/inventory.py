@@ -9,6 +9,7 @@ from ledgerloom.functions.classify import movement_type
 from ledgerloom.functions.keys import surrogate_key
 from ledgerloom.functions.periods import month_start
 from ledgerloom.operators.finance import build_time
+from ledgerloom.operators.joins import join_spreading_hot_keys
 
 
 def fct_stock_movements(
@@ -26,7 +27,7 @@ def fct_stock_movements(
     loaded_at = build_time() if loaded_at is None else loaded_at
     skus = products.select("source_company", "product_id", F.col("sku").alias("product_sku"))
     done = stock_moves.where(F.col("move_state") == "done")
-    joined = done.join(skus, ["source_company", "product_id"], "left")
+    joined = join_spreading_hot_keys(done, skus, ["source_company", "product_id"], "left")
     price = F.coalesce(F.col("price_unit"), F.lit(0).cast("decimal(18,4)"))
     return joined.select(
         "stock_move_key",

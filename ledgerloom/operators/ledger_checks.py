@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.periods import month_start
+from ledgerloom.operators.joins import join_spreading_hot_keys
 from ledgerloom.operators.versions import latest_version
 
 
@@ -57,9 +58,8 @@ def orphan_ledger_lines(lines: DataFrame, raw_moves: DataFrame) -> DataFrame:
     headers = latest_version(raw_moves.select("source_company", "id", "state", "write_date")).select(
         "source_company", F.col("id").alias("move_id"), F.col("state").alias("_header_state"), F.lit(True).alias("_found")
     )
-    joined = lines.select(
-        "source_company", "gl_line_id", "move_id", "posting_date", "debit", "credit"
-    ).join(headers, ["source_company", "move_id"], "left")
+    own = lines.select("source_company", "gl_line_id", "move_id", "posting_date", "debit", "credit")
+    joined = join_spreading_hot_keys(own, headers, ["source_company", "move_id"], "left")
     reason = (
         F.when(F.col("_found").isNull(), F.lit("missing header"))
         .when(F.col("_header_state").isNull(), F.lit("header NULL"))

@@ -86,12 +86,14 @@ def inventory_vs_cogs(
     both = stock.join(cogs, ["source_company", "period"], "full")
     so = F.coalesce(F.col("stock_outgoing"), F.lit(0)).cast("decimal(38,8)")
     gc = F.coalesce(F.col("gl_cogs"), F.lit(0)).cast("decimal(29,2)")
+    # With 37 digits on both sides the difference keeps all eight decimals.
+    gap = F.abs(so.cast("decimal(37,8)") - gc.cast("decimal(37,8)"))
     result = both.select(
         "source_company",
         "period",
         so.alias("stock_outgoing"),
         gc.alias("gl_cogs"),
-        F.abs(so - gc.cast("decimal(38,8)")).cast("decimal(38,8)").alias("variance"),
+        gap.cast("decimal(38,8)").alias("variance"),
     )
     if max_variance is not None:
         result = result.where(F.col("variance") > F.lit(max_variance))

@@ -9,6 +9,7 @@ from ledgerloom.functions.classify import customer_segment
 from ledgerloom.functions.keys import surrogate_key
 from ledgerloom.functions.periods import month_start, quarter_start
 from ledgerloom.operators.finance import build_time
+from ledgerloom.operators.joins import join_spreading_hot_keys
 
 CONFIRMED_STATES = ("sale", "done")
 
@@ -25,7 +26,7 @@ def fct_sales_orders(
     Invoices match on ``invoice_origin == order_number`` in the same company,
     exactly; an order with N invoices becomes N rows, each carrying the full
     order total and the variance against that one invoice.  A hot customer
-    only skews the partner join, which adaptive execution splits.
+    only skews the partner join, which adaptive execution can split.
 
     With ``one_row_per_order`` the invoices of an order are summed first, so
     every order is one row and the variance is against all its invoices; the
@@ -57,7 +58,7 @@ def fct_sales_orders(
             F.sum("invoiced_amount").cast("decimal(18,2)").alias("invoiced_amount"),
             F.sum("invoice_amount_due").cast("decimal(18,2)").alias("invoice_amount_due"),
         ).select("source_company", "order_number", "_last.*", "invoiced_amount", "invoice_amount_due")
-    joined = orders.join(customers, ["source_company", "customer_id"], "left").join(
+    joined = join_spreading_hot_keys(orders, customers, ["source_company", "customer_id"], "left").join(
         invoices, ["source_company", "order_number"], "left"
     )
     gl_invoiced = F.coalesce(F.col("invoiced_amount"), F.lit(0).cast("decimal(18,2)"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.periods import month_start
+from ledgerloom.operators.joins import join_spreading_hot_keys
 from ledgerloom.operators.ranking import rank_within_groups
 from ledgerloom.operators.sales import CONFIRMED_STATES
 from ledgerloom.operators.versions import latest_version
@@ -47,7 +48,7 @@ def open_order_backlog(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("decimal(18,4)")
     open_delivery = (F.col("quantity_ordered") - F.coalesce(F.col("quantity_delivered"), zero)).cast("decimal(19,4)")
     open_invoice = (F.col("quantity_ordered") - F.coalesce(F.col("quantity_invoiced"), zero)).cast("decimal(19,4)")
-    joined = lines.join(confirmed, ["source_company", "sale_order_id"], "inner").select(
+    joined = join_spreading_hot_keys(lines, confirmed, ["source_company", "sale_order_id"]).select(
         "source_company",
         "order_number",
         "order_line_id",
@@ -176,7 +177,7 @@ def top_products_by_revenue(orders: DataFrame, order_lines: DataFrame, n: int =
         F.coalesce(F.col("line_state") != "cancel", F.lit(True)) & F.col("product_id").isNotNull()
     )
     totals = (
-        lines.join(confirmed, ["source_company", "sale_order_id"], "inner")
+        join_spreading_hot_keys(lines, confirmed, ["source_company", "sale_order_id"])
         .groupBy("source_company", "order_year", "product_id")
         .agg(F.sum("subtotal").alias("value"), F.sum("quantity_ordered").alias("quantity"))
     )

@@ -52,7 +52,11 @@ def inventory_valuation_monthly(movements: DataFrame, stock_location_id: int = 1
             F.sum(F.when(into, F.col("movement_value")).otherwise(zero)).cast("decimal(38,8)").alias("value_in"),
             F.sum(F.when(out_of, F.col("movement_value")).otherwise(zero)).cast("decimal(38,8)").alias("value_out"),
         )
-        .withColumn("net_value", (F.col("value_in") - F.col("value_out")).cast("decimal(38,8)"))
+        .withColumn(
+            "net_value",
+            # With 37 digits on both sides the difference keeps all eight decimals.
+            (F.col("value_in").cast("decimal(37,8)") - F.col("value_out").cast("decimal(37,8)")).cast("decimal(38,8)"),
+        )
     )
     running = (
         Window.partitionBy("source_company", "product_id")

@@ -94,7 +94,9 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None =
     reader = spark.read if schema is None else spark.read.schema(schema)
     try:
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise  # a damaged store must not pass for a new one
         return None
 
 

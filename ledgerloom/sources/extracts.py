@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,23 @@ def extract_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
+def file_schemas(df: DataFrame) -> list[T.StructType]:
+    """The different schemas among the files that ``df`` reads.
+
+    Spark takes the schema of one file for all and fills in NULL elsewhere, so
+    a column missing from another file goes unnoticed.  Only footers are read,
+    several at a time; columns that no file holds come from the folder names.
+    """
+    files = df.inputFiles()
+    if len(files) < 2:
+        return [df.schema]
+    with ThreadPoolExecutor(16) as pool:
+        found = list(pool.map(lambda file: df.sparkSession.read.parquet(file).schema, files))
+    stored = {name for schema in found for name in schema.names}
+    folders = [field for field in df.schema if field.name not in stored]
+    return [T.StructType([*schema, *folders]) for schema in {schema.json(): schema for schema in found}.values()]
+
+
 def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one Parquet extract of ``table`` with its declared schema.
 
@@ -49,6 +67,10 @@ def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
     """
     declared = source_schema(table)
     raw = spark.read.parquet(path)
+    for schema in file_schemas(raw):
+        missing = [name for name in declared.names if name not in schema.names]
+        if missing:
+            raise MissingColumnError(f"{table}: a file lacks the declared columns {missing}")
     found = {f.name: f.dataType for f in raw.schema.fields}
     if all(found.get(f.name) == f.dataType for f in declared.fields):
         return spark.read.schema(declared).parquet(path)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.sources.extracts import file_schemas
 from ledgerloom.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -122,11 +123,12 @@ def schema_differences(table: str, found: T.StructType, declared: T.StructType |
 
 
 def schema_drift(spark: SparkSession, raw_frames: Mapping[str, DataFrame]) -> DataFrame:
-    """Schema differences of every extract as read, one row per difference.
+    """Schema differences of every file of every extract, each difference once.
 
     Only the file footers are consulted; no data is scanned.
     """
     rows = []
     for table, df in raw_frames.items():
-        rows.extend(schema_differences(table, df.schema))
+        found = [row for schema in file_schemas(df) for row in schema_differences(table, schema)]
+        rows.extend(dict.fromkeys(found))
     return spark.createDataFrame(rows, DRIFT_SCHEMA)

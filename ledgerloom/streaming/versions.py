@@ -3,13 +3,15 @@
 A stream of raw rows (an extract landing folder that receives new files) is
 read with the table's declared schema.  Each micro-batch is merged into a
 :class:`~ledgerloom.plans.incremental.VersionStore` under the batch's epoch
-id, so a replayed epoch after a restart is skipped or finished, never
+id and the checkpoint's own id, so a replayed epoch after a restart is skipped or finished, never
 applied twice: the sink has an exactly-once effect.  Late rows (an older
 version arriving after a newer one) lose to the stored newer version.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def stream_into_store(
     )
 
     def fold(batch: DataFrame, epoch_id: int) -> None:
-        merge_batch(spark, store, batch, f"epoch-{epoch_id:09d}")
+        merge_batch(spark, store, batch, f"{stream_identity(spark, checkpoint_dir)}-epoch-{epoch_id:09d}")
 
     query = (
         stream.writeStream.foreachBatch(fold)
@@ -53,6 +55,15 @@ def stream_into_store(
     query.awaitTermination()
 
 
+def stream_identity(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that Spark gave the stream when its checkpoint was made.
+
+    Epochs are numbered per checkpoint.  With this id in a batch's name, a new
+    checkpoint on an existing store never passes for batches already applied.
+    """
+    return json.loads(spark.read.text(f"{checkpoint_dir}/metadata").first()[0])["id"]
+
+
 def ledger_line_store(path: str, buckets: int = 16) -> VersionStore:
     """Store of the current version of every journal line."""
     return VersionStore(path, buckets=buckets)

@@ -125,9 +125,12 @@ def test_unread_sources_prefer_landed_extracts(spark, small_dir, tmp_path):
     import shutil
 
     from ledgerloom.sources import landing
+    from ledgerloom.sources.schemas import SOURCE_TABLES
 
     folder = tmp_path / "landing"
-    shutil.copytree(small_dir, folder)
+    folder.mkdir()
+    for table in SOURCE_TABLES:
+        shutil.copyfile(f"{small_dir}/{table}.parquet", folder / f"{table}.parquet")
     # a made-up journal extract, one journal landed twice in two versions
     journals = spark.createDataFrame(
         [(1, "kestrel", "Sales", dt.datetime(2024, 1, 1)), (1, "kestrel", "Sales journal", dt.datetime(2024, 2, 1))],
@@ -167,3 +170,46 @@ def test_copies_collapse_before_the_shuffle(spark):
     partial = plan.index("row_number(), 1, Partial")
     assert plan.index("Exchange hashpartitioning") < partial  # the partial limit sits below the exchange
     assert out.count() == 601 and out.where("source_company = 'hot'").count() == 1
+
+
+def test_a_column_missing_from_one_file_is_noticed(spark, small_dir, tmp_path):
+    from ledgerloom.sources.extracts import MissingColumnError, extract_path, read_extract
+    from ledgerloom.sources.validation import schema_drift
+
+    path = extract_path(str(tmp_path), "res_company")
+    whole = spark.read.parquet(extract_path(small_dir, "res_company"))
+    whole.coalesce(1).write.parquet(path)
+    assert schema_drift(spark, {"res_company": spark.read.parquet(path)}).isEmpty()
+    whole.drop("name").coalesce(1).write.mode("append").parquet(path)
+    drift = schema_drift(spark, {"res_company": spark.read.parquet(path)}).collect()
+    assert [(row.column_name, row.issue) for row in drift] == [("name", "missing")]
+    with pytest.raises(MissingColumnError):
+        read_extract(spark, path, "res_company")
+
+
+def test_a_hot_key_is_spread_over_several_join_tasks(spark):
+    from ledgerloom.operators.joins import join_spreading_hot_keys
+    from ledgerloom.operators.versions import latest_version
+
+    company = F.when(F.col("id") % 1000 == 1, "b").otherwise("a").alias("source_company")
+    version = F.lit(dt.datetime(2024, 1, 1)).alias("write_date")
+    partners = spark.range(100_000).select(company, "id", version, F.uuid().alias("name")).repartition(4)
+    order_partner = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("id")
+    orders = spark.range(100_000).select(order_partner, F.uuid().alias("payload")).select(company, "id", "payload")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        joined = join_spreading_hot_keys(orders, latest_version(partners), ["source_company", "id"], "left")
+        rows = joined.select("id", "payload", "name", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert len(rows) == 100_000 and all(row.name for row in rows)
+    assert len({row.task for row in rows if row.id == 7}) > 1
