@@ -86,10 +86,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of secrets in each document."""
     docs = read_table(spark, folder, "documents").select("doc_id", secret_spans(F.col("text")).alias("spans"))
     written = lambda span: F.concat_ws(":", span.kind, span.start.cast("string"), span.end.cast("string"))
-    counts = [
-        F.size(F.filter("spans", lambda span, kind=kind: span.kind == kind)).cast("long").alias(f"n_{kind}")
-        for kind in KINDS
-    ]
+    kinds = F.transform("spans", lambda span: span.kind)
+    counts = [(F.size("spans") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     base = F.transform(F.filter("spans", lambda span: span.kind != "novel"), written)
     return docs.select(
         "doc_id",
