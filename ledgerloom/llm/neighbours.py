@@ -179,10 +179,9 @@ def nearest_neighbours(
         order = np.lexsort((-scores, query))
         rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
         order = order[rank < 2 * count]
-        return pa.table({
-            "query_row": asking[query[order]], "query_id": asked_keys.take(query[order]),
-            "key": keys.take(near[order]), "score": scores[order],
-        })
+        asked, best = query[order], near[order]
+        columns = (asking[asked], asked_keys.take(asked), keys.take(best), scores[order])
+        return pa.table(columns, ["query_row", "query_id", "key", "score"])
 
     dealt = own.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
     graphs = dealt.groupBy("shard").applyInArrow(build, "shard long, keys array<long>, graph binary").checkpoint()

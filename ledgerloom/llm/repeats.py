@@ -38,6 +38,9 @@ GROUP_BYTES = 4_000_000
 BLOCK_BYTES = 1_000_000
 TEXT_BYTES = 400_000
 
+#: Different surroundings that a task remembers before it starts afresh.
+MEMO_ROWS = 200_000
+
 _SEPARATOR, _END = b"\xff", b"\xfe"  # neither occurs in UTF-8
 
 _BYTE_CODES = np.random.default_rng(2024).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -158,30 +161,54 @@ def pack_texts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(pack, "text_key long, packed binary")
 
 
+class _Combiner:
+    """Spares the shuffle surroundings that a task has already sent on from an earlier place.
+
+    Such a row is a repeat whatever other tasks hold.  It travels as a bare byte
+    range under a number of its own, so a very common passage does not crowd the
+    task that compares its anchor.
+    """
+
+    def __init__(self):
+        self.first: dict[bytes, tuple[int, int]] = {}
+
+    def rows(self, hashes: np.ndarray, contexts: list[bytes], ranks: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+        if len(self.first) > MEMO_ROWS:
+            self.first.clear()
+        sent: list[bytes | None] = []
+        for context, place in zip(contexts, zip(ranks.tolist(), starts.tolist())):
+            if self.first.setdefault(context, place) < place:
+                sent.append(None)
+            else:
+                self.first[context] = place
+                sent.append(context)
+        sizes = np.fromiter(map(len, contexts), dtype=np.int64, count=len(contexts))
+        repeat = np.fromiter((context is None for context in sent), dtype=bool, count=len(sent))
+        spread = np.where(repeat, ranks * 1_000_003 + starts, hashes)
+        return _record("hash context rank start end", spread, pa.array(sent, pa.binary()), ranks, starts, starts + sizes)
+
+
 def surroundings(anchors: DataFrame, packed: DataFrame, ranks: DataFrame) -> DataFrame:
-    """(hash, context, rank, start): the text that the windows of each anchor cover."""
+    """(hash, context, rank, start, end): the text that the windows of each anchor cover.
+
+    The context is null where the range is already known to occur earlier.
+    """
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpacker = zstandard.ZstdDecompressor()
+        unpacker, combiner = zstandard.ZstdDecompressor(), _Combiner()
         for batch in batches:
             for rank, packed_text, runs in zip(*(column for column in batch.columns)):
                 text, found = unpacker.decompress(packed_text.as_py()), runs.values
                 starts, windows = found.field("start").to_numpy(), found.field("windows").to_numpy()
                 context = [text[a:b] for a, b in zip(starts.tolist(), (starts + windows + LENGTH - 1).tolist())]
-                yield _record(
-                    "hash context rank start",
-                    found.field("hash"),
-                    pa.array(context, pa.binary()),
-                    np.full(len(context), rank.as_py()),
-                    starts,
-                )
+                yield combiner.rows(found.field("hash").to_numpy(), context, np.full(len(context), rank.as_py()), starts)
 
     lists = anchors.groupBy("text_key").agg(F.collect_list(F.struct("hash", "start", "windows")).alias("runs"))
     joined = lists.join(ranks.select("text_key", "rank"), "text_key").join(packed, "text_key")
     return joined.select("rank", "packed", "runs").mapInArrow(slices, _CONTEXTS)
 
 
-_CONTEXTS = "hash long, context binary, rank long, start long"
+_CONTEXTS = "hash long, context binary, rank long, start long, end long"
 _FOUND = "rank long, start long, end long, context binary"
 
 
@@ -189,6 +216,7 @@ def deal_again(crowded: DataFrame, anchor: int) -> DataFrame:
     """Surroundings of crowded anchors, cut up by longer anchors."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        combiner = _Combiner()
         for batch in batches:
             contexts = batch.column(0).to_pylist()
             ranks, begins = batch.column(1).to_numpy(), batch.column(2).to_numpy()
@@ -197,9 +225,7 @@ def deal_again(crowded: DataFrame, anchor: int) -> DataFrame:
                 ends = (starts + windows + LENGTH - 1).tolist()
                 parts = [some[i][a:b] for i, a, b in zip(owner.tolist(), starts.tolist(), ends)]
                 owner = owner + first
-                yield _record(
-                    "hash context rank start", hashes.view(np.int64), pa.array(parts, pa.binary()), ranks[owner], begins[owner] + starts
-                )
+                yield combiner.rows(hashes.view(np.int64), parts, ranks[owner], begins[owner] + starts)
 
     return crowded.select("context", "rank", "start").mapInArrow(cut, _CONTEXTS)
 
@@ -220,15 +246,18 @@ class _Comparison:
     def start_anchor(self, anchor: int | None) -> None:
         self.anchor, self.last, self.group, self.group_bytes = anchor, (None, None, None), [], 0
 
-    def add(self, anchor: int, context: bytes, rank: int, start: int) -> None:
+    def add(self, anchor: int, context: bytes | None, rank: int, start: int, end: int) -> None:
         """Rows arrive ordered by anchor, context, rank and start."""
+        if context is None:
+            self.found.append((rank, start, end, None))
+            return
         if anchor != self.anchor:
             self.close_anchor()
             self.start_anchor(anchor)
         if (context, rank, start) == self.last:
             return
         if context == self.last[0]:
-            self.found.append((rank, start, start + len(context), None))
+            self.found.append((rank, start, end, None))
         else:
             self.group.append((context, rank, start))
             self.group_bytes += len(context)

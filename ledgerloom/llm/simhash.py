@@ -160,18 +160,20 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
 
 
 def near_duplicate_groups(prints: DataFrame, radius: int = 3) -> DataFrame:
-    """(print, component_id) for every distinct fingerprint of ``prints`` (doc_id, print).
+    """(print, component, component_id) for every distinct fingerprint of ``prints`` (doc_id, print).
 
-    The component is the smallest document id that is reachable over links of at
-    most ``radius`` bits.  Null ids are ignored unless a component has no other.
+    A component holds the fingerprints that are reachable over links of at most
+    ``radius`` bits; ``component`` is one of them.  ``component_id`` is the smallest
+    document id among them; components share it where documents share their id.
+    Null ids are ignored unless a component has no other.
     """
     first = prints.groupBy("print").agg(F.min("doc_id").alias("first")).checkpoint()
     roots = connected_components(fingerprint_links(first, radius)).checkpoint()
     linked = first.join(roots, F.col("print") == F.col("node"))
     lowest = linked.groupBy("root").agg(F.min("first").alias("lowest")).withColumnRenamed("root", "of")
-    members = roots.join(lowest, F.col("root") == F.col("of")).select("node", "lowest")
+    members = roots.join(lowest, F.col("root") == F.col("of")).select("node", "root", "lowest")
     return (
         first.join(members, F.col("print") == F.col("node"), "left")
-        .select("print", F.coalesce("lowest", "first").alias("component_id"))
+        .select("print", F.coalesce("root", "print").alias("component"), F.coalesce("lowest", "first").alias("component_id"))
         .checkpoint()
     )

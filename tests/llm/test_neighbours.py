@@ -28,8 +28,8 @@ def test_recall_order_and_scores_over_several_shards(spark, monkeypatch):
 
 def test_few_rows_ties_and_unusable_vectors(spark):
     good = [1.0, 0.0]
-    rows = [(0, good), (1, good), (2, good), (3, [0.5, 9.0]), (4, None), (5, [0.0, 0.0]), (6, [None, 1.0]), (7, [float("nan"), 1.0]),
-            (8, []), (9, [1.0]), (None, good), (0, good)]
+    unusable = [None, [0.0, 0.0], [None, 1.0], [float("nan"), 1.0], [], [1.0]]
+    rows = [(0, good), (1, good), (2, good), (3, [0.5, 9.0]), *enumerate(unusable, 4), (None, good), (0, good)]
     found = search(spark, [(*row, "", 0, 0) for row in rows], count=20)
     near = [(row.query_id, row["rank"], row.vec_id, row.score) for row in found]
     one = [(0, 1, 0, 1.0), (0, 2, 1, 1.0), (0, 3, 2, 1.0), (0, 4, None, 1.0), (0, 5, 3, 0.5)]

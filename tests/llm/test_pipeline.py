@@ -34,6 +34,15 @@ def test_each_stage_takes_effect_and_keeps_the_rest(spark, docs, tmp_path):
     assert all("hunter2" not in row.decoded for row in docs.collect())
 
 
+def test_one_document_of_each_group_stays_when_ids_repeat(spark, docs):
+    rows = [(1, prose(1)), (1, prose(1)), (1, prose(2)), (2, prose(2)), (2, prose(3)), (None, prose(3)), (None, prose(4)), (3, None), (3, "")]
+    repeated = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as id", "2 as text_key", "3 as stays")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, repeated, "").collect()
+    assert sorted((row.text or "", row.doc_id) for row in kept) == sorted(
+        [(prose(1), 1), (prose(2), 1), (prose(3), 2), (prose(4), None), ("", 3)]
+    )
+
+
 def test_empty_documents_pass_all_stages(spark, docs):
     docs = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:

@@ -61,5 +61,5 @@ def test_a_shard_gives_fewer_links_than_members():
 def test_null_and_empty_texts_share_the_zero_fingerprint(spark):
     docs = spark.createDataFrame([(3, None), (4, " \n"), (5, "")], "doc_id long, text string")
     prints = docs.select("doc_id", fingerprint_column(F.col("text")).alias("print"))
-    assert [tuple(row) for row in near_duplicate_groups(prints).collect()] == [(0, 3)]
+    assert [tuple(row) for row in near_duplicate_groups(prints).collect()] == [(0, 0, 3)]
     assert near_duplicate_groups(prints.limit(0)).isEmpty()

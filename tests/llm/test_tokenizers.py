@@ -18,7 +18,7 @@ FRAGMENTS = [
     " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "'s", "'S", "'ll", "'", "a", "the", "THE", "é", "e\u0301",
     "Σ", "ΑΣ", "İ", "ß", "½", "²", "Ⅷ", "漢字", "😀", "!!", "#$", "_", "x1", "12", "</w>", "\x00", "ing ",
     "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>",
-]  # fmt: off
+]
 
 
 def random_texts(count):
