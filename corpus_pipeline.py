@@ -31,13 +31,29 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near copies.
 
-    Documents without an id stay.
+    Documents are told apart by id and text, so different texts that share an id
+    are judged each, and of rows that repeat both one stays.  A document without
+    an id stays only where its group has no other.
     """
     prepare_session(spark)
-    prints = docs.select("doc_id", fingerprint_column(F.col("text")).alias("print")).checkpoint()
+    own_id, own_text = docs["doc_id"], F.xxhash64(docs["text"])
+    place = F.struct(own_id.isNull().alias("no_id"), own_id.alias("id"), own_text.alias("text_key"))
+    prints = docs.select("doc_id", place.alias("place"), fingerprint_column(F.col("text")).alias("print")).checkpoint()
+
     groups = near_duplicate_groups(prints).withColumnRenamed("print", "of")
-    copies = prints.join(groups, F.col("print") == F.col("of")).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies.distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = prints.groupBy("print", "place").agg(F.count(F.lit(1)).alias("times"))
+    grouped = rows.join(groups, F.col("print") == F.col("of"))
+    chosen = grouped.groupBy("component").agg(F.min("place").alias("chosen")).select("chosen").checkpoint()
+    marked = rows.join(chosen, F.col("place") == F.col("chosen"), "left")
+    marked = marked.where("chosen is null or times > 1").select("place.*", F.col("chosen").isNotNull().alias("stays")).checkpoint()
+
+    same = own_id.eqNullSafe(marked["id"]) & (own_text == marked["text_key"])
+    kept = docs.join(marked, same, "left_anti")
+    repeated = marked.where("stays")
+    if repeated.isEmpty():
+        return kept
+    once = docs.join(repeated, same, "left_semi")
+    return kept.union(once.dropDuplicates(["doc_id", "text"]))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
