@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -116,9 +117,11 @@ def _record(names: str, *columns: object) -> pa.RecordBatch:
 
 
 def text_anchors(texts: DataFrame) -> DataFrame:
-    """(hash, text_key, start, windows) of every anchor of ``texts`` (text_key, text).
+    """(hash, text_key, start, windows, apart) of every anchor of ``texts`` (text_key, text).
 
     A task skips a text that it has seen, so copies do not crowd their anchors.
+    Two anchors of a block prove that their hash is repeated; any more of the same
+    hash get a number ``apart``, by which they are dealt instead of crowding one task.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,17 +135,24 @@ def text_anchors(texts: DataFrame) -> DataFrame:
             keys, values = np.array(list(fresh), dtype=np.int64), list(fresh.values())
             for first, some in _batches(values):
                 owner, starts, windows, hashes = anchor_runs(some, ANCHORS[0])
-                yield _record("hash text_key start windows", hashes.view(np.int64), keys[first + owner], starts, windows.astype(np.int32))
+                places, order = keys[first + owner], np.argsort(hashes, kind="stable")
+                proven = np.zeros(len(order), dtype=bool)
+                proven[order[2:]] = hashes[order[2:]] == hashes[order[:-2]]
+                apart = pa.array(places ^ starts, mask=~proven)
+                yield _record(
+                    "hash text_key start windows apart", hashes.view(np.int64), places, starts, windows.astype(np.int32), apart
+                )
 
-    return texts.mapInArrow(find, "hash long, text_key long, start long, windows int")
+    return texts.mapInArrow(find, "hash long, text_key long, start long, windows int, apart long")
 
 
 def repeated_anchors(anchors: DataFrame) -> DataFrame:
     """The rows of ``anchors`` whose hash occurs at two places or more."""
     place = F.struct("text_key", "start")
-    in_order = Window.partitionBy("hash").orderBy("text_key", "start")
+    in_order = Window.partitionBy("hash", "apart").orderBy("text_key", "start")
     beside = (F.lag(place).over(in_order) != place) | (F.lead(place).over(in_order) != place)
-    return anchors.withColumn("repeated", F.coalesce(beside, F.lit(False))).where("repeated").drop("repeated")
+    repeated = F.col("apart").isNotNull() | F.coalesce(beside, F.lit(False))
+    return anchors.withColumn("repeated", repeated).where("repeated").drop("repeated", "apart")
 
 
 def pack_texts(texts: DataFrame) -> DataFrame:
@@ -185,13 +195,14 @@ class _Combiner:
         sizes = np.fromiter(map(len, contexts), dtype=np.int64, count=len(contexts))
         repeat = np.fromiter((context is None for context in sent), dtype=bool, count=len(sent))
         spread = np.where(repeat, ranks * 1_000_003 + starts, hashes)
-        return _record("hash context rank start end", spread, pa.array(sent, pa.binary()), ranks, starts, starts + sizes)
+        ends = pa.array(starts + sizes, mask=~repeat)
+        return _record("hash context rank start end", spread, pa.array(sent, pa.binary()), ranks, starts, ends)
 
 
 def surroundings(anchors: DataFrame, packed: DataFrame, ranks: DataFrame) -> DataFrame:
     """(hash, context, rank, start, end): the text that the windows of each anchor cover.
 
-    The context is null where the range is already known to occur earlier.
+    A range that is already known to occur earlier has its end instead of a context.
     """
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,18 +257,15 @@ class _Comparison:
     def start_anchor(self, anchor: int | None) -> None:
         self.anchor, self.last, self.group, self.group_bytes = anchor, (None, None, None), [], 0
 
-    def add(self, anchor: int, context: bytes | None, rank: int, start: int, end: int) -> None:
+    def add(self, anchor: int, context: bytes, rank: int, start: int) -> None:
         """Rows arrive ordered by anchor, context, rank and start."""
-        if context is None:
-            self.found.append((rank, start, end, None))
-            return
         if anchor != self.anchor:
             self.close_anchor()
             self.start_anchor(anchor)
         if (context, rank, start) == self.last:
             return
         if context == self.last[0]:
-            self.found.append((rank, start, end, None))
+            self.found.append((rank, start, start + len(context), None))
         else:
             self.group.append((context, rank, start))
             self.group_bytes += len(context)
@@ -316,7 +324,10 @@ def compare_surroundings(contexts: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         comparison = _Comparison()
         for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
+            known = batch.filter(pc.is_valid(batch.column(4)))
+            yield _record("rank start end context", *known.columns[2:], known.column(1))
+            rest = batch.filter(pc.is_null(batch.column(4)))
+            for row in zip(*(column.to_pylist() for column in rest.columns[:4])):
                 comparison.add(*row)
             yield comparison.take()
         comparison.close_anchor()
