@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.periods import month_start
@@ -87,36 +87,52 @@ RELATIONS: tuple[tuple[str, str, str], ...] = (
 def referential_integrity_report(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """Per relation: non-NULL foreign ids checked and those with no target row in the same company.
 
-    Child rows are first counted per distinct foreign id, so the join sees
-    one row per id value however many rows share it.
+    Each child table is deduplicated once and gives the ids of all its relations
+    in one pass.  Rows are counted per distinct id before the join, so an id that
+    many rows share counts once there.
     """
-    current = {}
-
-    def latest(table: str) -> DataFrame:
-        if table not in current:
-            current[table] = latest_version(extracts[table])
-        return current[table]
-
-    parts = []
-    for child, column, parent in RELATIONS:
-        ids = (
-            latest(child)
-            .where(F.col(column).isNotNull())
-            .groupBy("source_company", F.col(column).alias("_ref"))
-            .agg(F.count(F.lit(1)).alias("_rows"))
-        )
-        targets = latest(parent).select("source_company", F.col("id").alias("_ref"), F.lit(True).alias("_hit"))
-        parts.append(
-            ids.join(targets, ["source_company", "_ref"], "left")
-            .agg(
-                F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("checked_rows"),
-                F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_rows"))), F.lit(0))
-                .cast("bigint")
-                .alias("dangling_rows"),
+    references = []
+    for child in dict.fromkeys(child for child, _, _ in RELATIONS):
+        ids = [
+            F.struct(
+                F.lit(f"{child}.{column}").alias("relation"),
+                F.lit(parent).alias("target"),
+                F.col(column).cast("bigint").alias("ref"),
+            )
+            for table, column, parent in RELATIONS
+            if table == child
+        ]
+        references.append(latest_version(extracts[child]).select("source_company", F.inline(F.array(*ids))))
+    counted = (
+        reduce(DataFrame.unionByName, references)
+        .where(F.col("ref").isNotNull())
+        .groupBy("source_company", "relation", "target", "ref")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    targets = reduce(
+        DataFrame.unionByName,
+        (
+            extracts[parent].select("source_company", F.lit(parent).alias("target"), F.col("id").cast("bigint").alias("ref"))
+            for parent in dict.fromkeys(parent for _, _, parent in RELATIONS)
+        ),
+    )
+    found = targets.distinct().withColumn("found", F.lit(True))
+    checked = counted.join(found, ["source_company", "target", "ref"], "left")
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0)).cast("bigint")
+
+    report = []
+    for child, column, _ in RELATIONS:
+        own = F.col("relation") == f"{child}.{column}"
+        report.append(
+            F.struct(
+                F.lit(f"{child}.{column}").alias("relation"),
+                total(own).alias("checked_rows"),
+                total(own & F.col("found").isNull()).alias("dangling_rows"),
             )
-            .select(F.lit(f"{child}.{column}").alias("relation"), "checked_rows", "dangling_rows")
         )
-    return reduce(DataFrame.unionByName, parts)
+    return checked.agg(F.array(*report).alias("report")).select(F.inline("report"))
 
 
 def late_postings(lines: DataFrame, days: int = 31) -> DataFrame:

@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import quality
-from ledgerloom.plans.warehouse import Warehouse
+from ledgerloom.plans import jobs
+from ledgerloom.plans.warehouse import Warehouse, load_warehouse
 from ledgerloom.sources.extracts import load_extracts
 
 from .conftest import data_dir
@@ -36,3 +37,26 @@ def test_checks_report_planted_violations(spark):
         ("dim_account.financial_statement_section", "assets", 1),
         ("fct_general_ledger.source_company", "Kestrel ", 2),
     }
+
+
+def test_core_build_counts_the_rows_it_stored(spark):
+    source = data_dir("sf0.001")
+    built = {row.mart: row.row_count for row in jobs.core_build(spark, source).collect()}
+    w = load_warehouse(spark, source)
+    assert built == {name: w.mart(name).count() for name in ("dim_account", "fct_general_ledger", "fct_trial_balance")}
+    assert min(built.values()) > 0
+
+
+def test_suite_passes_on_sound_marts_and_reports_planted_failures(spark):
+    source = data_dir("sf0.001")
+    declared = ("unique", "not_null", "accepted_values")
+    sound = {row.test: row.failures for row in jobs.quality_test_suite(spark, source).collect()}
+    assert {failures for test, failures in sound.items() if test.startswith(declared)} == {0}
+
+    w = load_warehouse(spark, source)
+    dim = w.dim_account
+    w.use_stored("dim_account", dim.unionByName(dim.limit(1).withColumn("statement_type", F.lit("made up"))))
+    planted = {row.test: row.failures for row in w.test_results().collect()}
+    changed = {test: failures for test, failures in planted.items() if failures != sound[test]}
+    assert changed["unique dim_account.account_key"] == 1
+    assert changed["accepted_values dim_account.statement_type"] == 1
