@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.bpe import decode_column, encode_column
 from ledgerloom.llm.mixing import mix_sources
 from ledgerloom.llm.quality_rules import judge, measure_documents, thresholds
-from ledgerloom.llm.secret_scan import redact, secret_spans
+from ledgerloom.llm.secret_scan import redact
 from ledgerloom.llm.simhash import fingerprint_column, near_duplicate_groups
 from ledgerloom.llm.text import prepare_session
 from ledgerloom.llm.vocabulary import tokenizer_file
@@ -59,8 +59,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with secrets replaced by a mark."""
     prepare_session(spark)
-    found = docs.withColumn("_spans", secret_spans(F.col("text")))
-    clean = found.withColumn("text", redact(F.col("text"), F.col("_spans")))
+    clean = docs.withColumn("text", redact(F.col("text")))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -9,8 +9,11 @@ cannot be compressed and is reported.
 
 from __future__ import annotations
 
+import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -44,9 +47,12 @@ _CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{16,}")
 REACH = 60
 AROUND = 400
 
-#: Least share of a string's bytes that must remain after compression.
+#: Least size after compression, as a share of what a random string of that length keeps.
 NOVELTY = 0.85
 
+#: Bytes that the compressor's table of letter frequencies takes in a long string.
+_TABLE_BYTES = 30
+
 _ASSIGN = re.compile(
     rb"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
 )
@@ -68,43 +74,62 @@ def known_formats(text: bytes, lower: bytes) -> list[tuple[int, int, int]]:
     return found
 
 
+def random_share(string: bytes) -> float:
+    """Share of its bytes that a random string of the same length and kinds of characters keeps.
+
+    A short string is stored as it is.  In a long one each letter takes only the
+    bits that tell it from the rest of its alphabet.
+    """
+    kinds = ((26, bytes.upper), (26, bytes.lower))
+    letters = sum(size for size, changed in kinds if changed(string) != string)
+    return min(1.0, math.log2(10 + letters) / 8 + _TABLE_BYTES / len(string))
+
+
 def novelty(text: bytes, start: int, end: int) -> float:
-    """Compressed bytes that ``text[start:end]`` adds to its surroundings, per byte.
+    """Compressed bytes that ``text[start:end]`` adds to its surroundings, against a random string's.
 
     Other copies of the string itself are left out: a repeated secret is a secret.
     """
-    around = text[max(0, start - AROUND) : start] + b" " + text[end : end + AROUND]
-    around = around.replace(text[start:end], b"")
+    string = text[start:end]
+    around = (text[max(0, start - AROUND) : start] + b" " + text[end : end + AROUND]).replace(string, b"")
     dictionary = zstandard.ZstdCompressionDict(IDENTIFIERS + around, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     packer = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False, write_checksum=False)
-    return (len(packer.compress(text[start:end])) - len(packer.compress(b""))) / (end - start)
+    added = len(packer.compress(string)) - len(packer.compress(b""))
+    return added / (len(string) * random_share(string))
 
 
 def novel_strings(text: bytes, lower: bytes, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Strings near a sensitive word that neither a known format nor a dictionary explains."""
     if not any(word in lower for word in _SENSITIVE_WORDS):
         return []
+    known = sorted(known)
+    begins, reach = [start for start, _, _ in known], list(accumulate((end for _, end, _ in known), max))
     found, done = [], 0
     for word in _SENSITIVE.finditer(text):
         for match in _CANDIDATE.finditer(text, max(done, word.end()), word.end() + REACH + 256):
-            start, end = match.span()
+            start = match.start()
             if start > word.end() + REACH:
                 break
-            while end < len(text) and _CANDIDATE.fullmatch(text, start, end + 1):
-                end += 1
-            done = end
-            string = text[start:end]
+            # The search above ends within reach of the word; the string may go on.
+            done = end = _CANDIDATE.match(text, start).end()
+            string, before = text[start:end], bisect_left(begins, end)
+            explained = before > 0 and reach[before - 1] > start
             mixed = any(48 <= byte < 58 for byte in string) and not string.isdigit()
-            if mixed and not any(a < end and start < b for a, b, _ in known) and novelty(text, start, end) >= NOVELTY:
+            if mixed and not explained and novelty(text, start, end) >= NOVELTY:
                 found.append((start, end, 3))
     return found
 
 
-def scan_text(text: bytes) -> list[tuple[int, int, int]]:
-    """(start, end, kind) of every finding in characters, by start and then kind."""
+def find_secrets(text: bytes) -> list[tuple[int, int, int]]:
+    """(start, end, kind) of every finding in bytes, by start and then kind."""
     lower = text.lower()
     known = known_formats(text, lower)
-    found = sorted(known + novel_strings(text, lower, known), key=lambda span: (span[0], span[2]))
+    return sorted(known + novel_strings(text, lower, known), key=lambda span: (span[0], span[2]))
+
+
+def scan_text(text: bytes) -> list[tuple[int, int, int]]:
+    """(start, end, kind) of every finding in characters, by start and then kind."""
+    found = find_secrets(text)
     if not found or text.isascii():
         return found
     # Turn byte positions into character positions, walking through the text once.
@@ -134,15 +159,23 @@ def secret_spans(text: Column) -> Column:
     return scan.asNondeterministic()(text)
 
 
-def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
+def redact_text(text: bytes, mark: bytes) -> bytes:
     """The text with every finding replaced by ``mark``; overlapping findings share one mark."""
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("upto"))
+    pieces, done = [], 0
+    for start, end, _ in find_secrets(text):
+        if start >= done:
+            pieces += (text[done:start], mark)
+        done = max(done, end)
+    return b"".join([*pieces, text[done:]])
 
-    def add(state: Column, span: Column) -> Column:
-        between = F.substring(text, state.upto + 1, F.greatest(span.start - state.upto, F.lit(0)))
-        fresh = (span.start >= state.upto) & (span.end > state.upto)
-        done = F.when(fresh, F.concat(state.done, between, F.lit(mark))).otherwise(state.done)
-        return F.struct(done.alias("done"), F.greatest(state.upto, span.end).alias("upto"))
 
-    rest = lambda state: F.concat(state.done, F.substring(text, state.upto + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, add, rest)).otherwise(text)
+def redact(text: Column, mark: str = "[secret]") -> Column:
+    """Each whole text with its findings replaced by ``mark``; a null text stays null."""
+
+    @F.arrow_udf("string")
+    def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            values = [redact_text(value, mark.encode()) for value in utf8_values(batch)]
+            yield pa.array(values, pa.binary()).cast(pa.string())
+
+    return F.when(text.isNotNull(), clean.asNondeterministic()(text))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 
 from pyspark.sql import functions as F
 
@@ -38,7 +39,24 @@ def test_random_strings_near_sensitive_words_are_reported_and_names_are_not():
 
 def test_redaction_removes_whole_findings(spark):
     rows = [(1, f"é password={'0a' * 20} end"), (1, "clean"), (2, None), (3, ""), (4, f"x token='{KEY}' y AKIAABCDEFGH12345 z")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("spans", secret_spans(F.col("text")))
-    found = [row.text for row in docs.select(redact(F.col("text"), F.col("spans")).alias("text")).collect()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [row.text for row in docs.select(redact(F.col("text")).alias("text")).collect()]
     assert found == ["é [secret] end", "clean", None, "", "x [secret]' y [secret] z"]
-    assert docs.limit(0).collect() == []
+    assert docs.limit(0).select(redact(F.col("text"))).collect() == []
+
+
+def test_spans_of_null_and_empty_texts(spark):
+    docs = spark.createDataFrame([(None,), ("",), (f"é token={KEY}",)], "text string")
+    found = [[tuple(span) for span in row.spans] for row in docs.select(secret_spans(F.col("text")).alias("spans")).collect()]
+    assert found == [[], [], [("assign", 2, 8 + len(KEY))]]
+
+
+def test_long_random_strings_are_found_and_long_names_are_not():
+    draw = random.Random(3)
+    for letters in (string.ascii_letters + string.digits + "+/", string.ascii_lowercase + string.digits):
+        for length in (20, 90, 150, 400, 3_000, 2_000_000):
+            blob = "".join(draw.choices(letters, k=length)) + "7"
+            assert scan_text(f"private {blob} end".encode()) == [(8, 8 + len(blob), 3)], length
+    words = "request handler default account customer invoice payment service provider manager factory report".split()
+    for count in (20, 60, 400):
+        assert scan_text(f"private {'/'.join(draw.choices(words, k=count))}2 end".encode()) == []
