@@ -158,7 +158,8 @@ def nearest_neighbours(
     shards, blocks = max(1, math.ceil(rows / SHARD_ROWS)), max(1, math.ceil(asked / BLOCK_ROWS))
 
     def build(table: pa.Table) -> pa.Table:
-        table = table.sort_by("row")
+        # In the order of keys, so that of equally near members the one with the smaller key comes first.
+        table = table.sort_by([("key", "ascending"), ("row", "ascending")])
         points = _matrix(table["vector"])
         body = pickle.dumps((table["row"].to_numpy(), points, build_graph(points.astype(np.float32))))
         return pa.table({"shard": table["shard"][:1], "keys": pa.array([table["key"].to_pylist()], pa.list_(pa.int64())), "graph": pa.array([body], pa.binary())})
@@ -176,7 +177,7 @@ def nearest_neighbours(
         near = found[query, place]
         scores = np.einsum("nd,nd->n", queries[query].astype(np.float64), points[near].astype(np.float64))
         # Only the best of this shard can be among the best of all.
-        order = np.lexsort((-scores, query))
+        order = np.lexsort((near, -scores, query))
         rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
         order = order[rank < 2 * count]
         asked, best = query[order], near[order]

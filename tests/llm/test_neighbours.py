@@ -36,6 +36,12 @@ def test_few_rows_ties_and_unusable_vectors(spark):
     assert sorted(near, key=lambda row: row[1]) == sorted(one * 2, key=lambda row: row[1])
 
 
+def test_of_many_equal_vectors_the_smallest_keys_are_returned(spark):
+    rows = [(i, [1.0, 0.0], "", 0, 0) for i in range(47, 0, -1)]
+    found = search(spark, rows, count=3, every=47)
+    assert [(row["rank"], row.vec_id) for row in sorted(found, key=lambda row: row["rank"])] == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_empty_table_and_single_row(spark):
     assert search(spark, []) == []
     assert search(spark, [(0, [1.0], "", 0, 0)]) == []
