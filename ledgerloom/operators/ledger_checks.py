@@ -40,6 +40,32 @@ def unbalanced_entries(ledger: DataFrame) -> DataFrame:
     )
 
 
+def ledger_to_source_variance(moves: DataFrame, lines: DataFrame) -> DataFrame:
+    """Invoices and bills whose header amounts differ from the sums of their journal lines.
+
+    Tax lines are compared with the tax, payment term lines with the total and
+    all other lines with the untaxed amount; missing amounts and lines count as 0.
+    """
+    tax = F.coalesce(F.col("display_type") == "tax", F.lit(False))
+    term = F.coalesce(F.col("display_type") == "payment_term", F.lit(False))
+    credit, debit = F.col("credit") - F.col("debit"), F.col("debit") - F.col("credit")
+    sums = lines.groupBy("source_company", "move_id").agg(
+        F.sum(F.when(~tax & ~term, credit)).alias("lines_untaxed"),
+        F.sum(F.when(tax, credit)).alias("lines_tax"),
+        F.sum(F.when(term, debit)).alias("lines_total"),
+    )
+    headers = moves.where(F.col("move_type") != "entry")
+    zero = F.lit(0)
+    amounts = []
+    for part in ("untaxed", "tax", "total"):
+        header, own = F.coalesce(f"amount_{part}_signed", zero), F.coalesce(f"lines_{part}", zero)
+        amounts += [header.cast("decimal(18,2)").alias(f"header_{part}"), own.cast("decimal(29,2)").alias(f"lines_{part}")]
+    compared = headers.join(sums, ["source_company", "move_id"], "left").select(
+        "source_company", "move_id", "move_name", "move_type", *amounts
+    )
+    return compared.where("header_untaxed != lines_untaxed or header_tax != lines_tax or header_total != lines_total")
+
+
 def trial_balance_zero_check(trial_balance: DataFrame) -> DataFrame:
     """Company months whose trial balance does not net to exactly zero."""
     return (

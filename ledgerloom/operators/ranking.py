@@ -57,3 +57,20 @@ def rank_within_groups(
         rank_col, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int")
     )
     return ranked.drop("_part", "_pos", "_first", "_part_rows", "_before")
+
+
+def running_total_within_groups(df: DataFrame, group: str, order: Sequence[str], value: str, total: str) -> DataFrame:
+    """Add ``total`` = sum of ``value`` over the group's rows up to and including this one.
+
+    Spread over tasks like :func:`rank_within_groups`.  ``group`` is one struct
+    column, so that groups with a NULL field count too; ``order`` must make the
+    rows of a group distinct.
+    """
+    shared_checkpoint_dir(df.sparkSession)
+    spread = df.repartitionByRange(group, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    inside = Window.partitionBy("_part", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = spread.groupBy("_part", group).agg(F.sum(value).alias("_sum"))
+    before = parts.select("_part", group, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    summed = spread.withColumn(total, F.sum(value).over(inside)).join(before, ["_part", group])
+    return summed.withColumn(total, F.col(total) + F.col("_before")).drop("_part", "_before")

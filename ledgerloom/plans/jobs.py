@@ -8,6 +8,7 @@ documented defaults; call the operators directly for other values.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,12 @@ from ledgerloom.config import DEFAULT_CONFIG
 from ledgerloom.functions.money import cents_to_dollars as cents_to_dollars_expr
 from ledgerloom.operators import (
     analytics,
+    closing,
+    costing,
     hierarchy,
     ledger_checks,
     master_data,
+    purchasing,
     quality,
     receivables,
     reporting,
@@ -29,6 +33,7 @@ from ledgerloom.operators import (
     stock,
 )
 from ledgerloom.operators.versions import latest_version
+from ledgerloom.plans.history import snapshot_history
 from ledgerloom.plans.publish import new_build_id, publish_table, publish_view
 from ledgerloom.plans.warehouse import (
     CORE_MARTS,
@@ -38,6 +43,7 @@ from ledgerloom.plans.warehouse import (
     MARTS,
     Warehouse,
     build_warehouse,
+    open_published,
 )
 from ledgerloom.sources import landing, validation
 from ledgerloom.sources.extracts import extract_path, load_extracts, read_extract
@@ -236,6 +242,24 @@ def quality_test_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.test_results()
 
 
+def month_end_close_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the core marts, then report on the stored marts alone."""
+    core_build(spark, source_dir).collect()
+    return published_month_end_close(spark)
+
+
+def published_month_end_close(spark: SparkSession, database: str = "marts") -> DataFrame:
+    """Month-end report over marts that an earlier build published."""
+    marts = open_published(spark, CORE_MARTS, database)
+    return closing.month_end_close_report(marts.fct_general_ledger, marts.fct_trial_balance)
+
+
+def source_history_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add the extracts' record versions to the stored history of this landing folder."""
+    series = hashlib.md5(source_dir.rstrip("/").encode()).hexdigest()[:8]
+    return snapshot_history(spark, load_extracts(spark, source_dir), series)
+
+
 # ledger checks and reports ---------------------------------------------------
 def unbalanced_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger_checks.unbalanced_entries(_warehouse(spark, source_dir).fct_general_ledger)
@@ -294,6 +318,22 @@ def currency_exposure_monthly(spark: SparkSession, source_dir: str) -> DataFrame
     return reporting.currency_exposure_monthly(_warehouse(spark, source_dir).fct_general_ledger)
 
 
+def ledger_to_source_variance(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return ledger_checks.ledger_to_source_variance(w.staged("stg_account_move"), w.staged("stg_account_move_line"))
+
+
+def intercompany_elimination(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return closing.intercompany_elimination(w.fct_general_ledger, w.extracts["res_company"])
+
+
+def liquidity_forecast_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected cash by week as of 2024-12-31."""
+    w = _warehouse(spark, source_dir)
+    return closing.liquidity_forecast_weekly(w.fct_general_ledger, w.staged("stg_account_move"))
+
+
 # receivables -------------------------------------------------------------------
 def ar_aging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open receivables by due-date bucket as of 2024-12-31."""
@@ -322,6 +362,11 @@ def unmatched_invoice_origins(spark: SparkSession, source_dir: str) -> DataFrame
     return receivables.unmatched_invoice_origins(w.staged("stg_account_move"), w.extracts["sale_order"])
 
 
+def open_item_matching(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = load_extracts(spark, source_dir, ("account_move_line", "open_payment_line"))
+    return closing.open_item_matching(tables["account_move_line"], tables["open_payment_line"])
+
+
 # stock -----------------------------------------------------------------------
 def stock_on_hand(spark: SparkSession, source_dir: str) -> DataFrame:
     return stock.stock_on_hand(_warehouse(spark, source_dir).staged("stg_stock_move"))
@@ -340,6 +385,17 @@ def stock_moves_without_valuation(spark: SparkSession, source_dir: str) -> DataF
     return stock.stock_moves_without_valuation(w.fct_stock_movements, w.fct_general_ledger)
 
 
+def fifo_stock_costing(spark: SparkSession, source_dir: str) -> DataFrame:
+    locations = read_extract(spark, extract_path(source_dir, "stock_location"), "stock_location")
+    return costing.fifo_stock_costing(_warehouse(spark, source_dir).fct_stock_movements, locations)
+
+
+def purchase_three_way_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    bought = load_extracts(spark, source_dir, ("purchase_order", "purchase_order_line"))
+    movements = _warehouse(spark, source_dir).fct_stock_movements
+    return purchasing.purchase_three_way_match(bought["purchase_order"], bought["purchase_order_line"], movements)
+
+
 # sales analytics ----------------------------------------------------------------
 def gross_margin_by_product_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_analytics.gross_margin_by_product_month(_warehouse(spark, source_dir).fct_general_ledger)

@@ -289,3 +289,15 @@ def build_warehouse(
 def load_warehouse(spark: SparkSession, source_dir: str, config: WarehouseConfig = DEFAULT_CONFIG) -> Warehouse:
     """A lazy warehouse over the extracts in ``source_dir``."""
     return Warehouse(load_extracts(spark, source_dir), config)
+
+
+def open_published(spark: SparkSession, marts: Iterable[str] = MARTS, database: str = "marts") -> Warehouse:
+    """A warehouse that reads the published ``marts`` of ``database`` and no raw extracts.
+
+    Reports over it cost a scan of the marts they read.  Asking it for a mart
+    that was not opened fails.
+    """
+    warehouse = Warehouse({})
+    for name in marts:
+        warehouse.use_stored(name, spark.table(f"{database}.{name}"))
+    return warehouse

@@ -78,6 +78,21 @@ _DDL = {
         purchase_line_id bigint, parent_state string, display_type string, blocked boolean""",
 }
 
+# Columns that single reports read from further extracts.
+_REPORT_DDL = {
+    "purchase_order": """
+        id bigint, source_company string, name string, state string, write_date timestamp_ntz""",
+    "purchase_order_line": """
+        id bigint, source_company string, order_id bigint, product_id bigint, product_qty decimal(18,4),
+        qty_invoiced decimal(18,4), price_subtotal decimal(18,2), write_date timestamp_ntz""",
+    "stock_location": """
+        id bigint, source_company string, usage string, write_date timestamp_ntz""",
+    "open_payment_line": """
+        id bigint, source_company string, account_id bigint, account_internal_type string, date date,
+        balance decimal(18,2), partner_id bigint, matching_number string, parent_state string,
+        write_date timestamp_ntz""",
+}
+
 # Tables the warehouse reads, in build order.
 SOURCE_TABLES: tuple[str, ...] = tuple(_DDL)
 
@@ -119,7 +134,7 @@ def _parse(ddl: str) -> T.StructType:
     return T.StructType(fields)
 
 
-SOURCE_SCHEMAS: dict[str, T.StructType] = {name: _parse(ddl) for name, ddl in _DDL.items()}
+SOURCE_SCHEMAS: dict[str, T.StructType] = {name: _parse(ddl) for name, ddl in (_DDL | _REPORT_DDL).items()}
 
 
 def source_schema(table: str) -> T.StructType:

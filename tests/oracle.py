@@ -22,6 +22,10 @@ RAW_TABLES = (
     "stock_move",
     "account_move",
     "account_move_line",
+    "purchase_order",
+    "purchase_order_line",
+    "stock_location",
+    "open_payment_line",
 )
 
 
