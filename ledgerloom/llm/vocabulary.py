@@ -24,8 +24,11 @@ NO_RANK = np.iinfo(np.int32).max
 #: last length a word is merged alone, with a heap.
 WORD_LENGTHS = (6, 9, 12, 16, 24, 48, 128, 512)
 
+#: Bytes of words that are merged together.
+BLOCK_BYTES = 400_000
+
 #: Characters that are split and merged at a time.
-CHUNK_CHARS = 1_500_000
+CHUNK_CHARS = 500_000
 
 #: Character classes (letters, numbers, white space) of Unicode, and of Latin-1,
 #: for which the standard library's matcher is twice as fast.
@@ -123,7 +126,7 @@ class Vocabulary:
         lower = 0
         for upper in WORD_LENGTHS:
             chosen = np.flatnonzero((lengths > lower) & (lengths <= upper))
-            for some in np.array_split(chosen, 1 + len(chosen) * upper // 2_000_000):
+            for some in np.array_split(chosen, 1 + len(chosen) * upper // BLOCK_BYTES):
                 if len(some):
                     yield from self._merge_short([words[i] for i in some], [encoded[i] for i in some], lengths[some])
             lower = upper
