@@ -4,11 +4,17 @@ Mergeable quantile sketches (KLL) of every measure are built per language and
 source and merged into one per language.  A document is rejected when a measure
 lies far above the usual spread of its own source and of its language: neither a
 source with a style of its own nor a rare source is held to someone else's rule.
+
+The usual spread is read from the lowest quarter of the documents, and no limit
+exceeds a fixed ceiling.  Noise lies at the upper end, so it cannot raise its own
+limit until it fills three quarters of a source or language, and never beyond the
+ceiling.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +29,29 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-#: Shares that are judged adaptively, and the least spread that counts as unusual:
-#: a source whose documents are all alike must not reject tiny differences.
-MEASURES = {"symbol_share": 0.05, "duplicate_line_share": 0.5, "repeat_share": 0.3, "word_length": 4.0}
+#: The usual spread of a measure lies between these quantiles.
+SPREAD = (0.05, 0.25)
+
+
+class Rule(NamedTuple):
+    """How far above the lower quartile of its group a measure may lie."""
+
+    #: Usual spreads above the lower quartile.  Shares are skewed and need more room than word lengths.
+    fence: float
+    #: Least room: a source whose documents are all alike must not reject tiny differences.
+    least: float
+    #: Ceiling of the limit, whatever is usual in the group.
+    most: float
 
-#: A document is unusual this many inter-quartile ranges above the upper quartile.
-FENCE = 6.0
+
+#: Measures that are judged adaptively.  The ceiling of the word length is a multiple of the language's
+#: lower quartile, because languages written without blanks have very long words.
+MEASURES = {
+    "symbol_share": Rule(16.0, 0.05, 0.2),
+    "duplicate_line_share": Rule(16.0, 0.5, 0.8),
+    "repeat_share": Rule(16.0, 0.3, 1.0),
+    "word_length": Rule(4.0, 4.0, 4.0),
+}
 
 #: Limits of at most this many languages and sources are broadcast; more are joined by a shuffle.
 MAX_BROADCAST_GROUPS = 50_000
@@ -103,10 +126,23 @@ def _shares(counts: str) -> dict[str, Column]:
     }
 
 
-def _fence(sketch: str, least: float) -> Column:
-    """Upper limit of a measure from its sketch."""
-    low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-    return high + F.greatest(FENCE * (high - low), F.lit(least))
+def _base_failed() -> Column:
+    """Whether a document has too few words or repeats too many of them."""
+    counts = F.col("quality")
+    return (counts.n_words < MIN_WORDS) | (100 * counts.n_repeat_words > MAX_REPEAT_PERCENT * counts.n_words)
+
+
+def _limit(name: str, rule: Rule) -> Column:
+    """Upper limit of a measure from the sketches of its source and of its language."""
+    quantile = lambda sketch, rank: F.kll_sketch_get_quantile_double(sketch, F.lit(rank))
+    fences = []
+    for sketch in (name, f"all_{name}"):
+        low, high = (quantile(sketch, rank) for rank in SPREAD)
+        fences.append(high + F.greatest(rule.fence * (high - low), F.lit(rule.least)))
+    ceiling = F.lit(rule.most)
+    if name == "word_length":
+        ceiling = ceiling * quantile(f"all_{name}", SPREAD[1])
+    return F.least(F.greatest(*fences), ceiling)
 
 
 def measure_documents(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -121,18 +157,18 @@ def thresholds(measured: DataFrame, language: str = "lang", source: str = "sourc
     """Upper limit of each measure per language and source, as a struct ``quality_limits``.
 
     One sketch per group is built before the shuffle and merged after it; the
-    sketches of a language are the merged sketches of its sources.
+    sketches of a language are the merged sketches of its sources.  Documents that
+    fail the base rule are rejected anyway and do not count; a group without any
+    other document has no limits.
     """
     shares = _shares("quality")
-    groups = measured.groupBy(F.col(language).alias("language"), F.col(source).alias("source")).agg(
+    groups = measured.where(~_base_failed()).groupBy(F.col(language).alias("language"), F.col(source).alias("source")).agg(
         *(F.kll_sketch_agg_double(share).alias(name) for name, share in shares.items())
     )
     whole = groups.groupBy(F.col("language").alias("whole")).agg(
         *(F.kll_merge_agg_double(name).alias(f"all_{name}") for name in shares)
     )
-    limits = [
-        F.greatest(_fence(name, least), _fence(f"all_{name}", least)).alias(name) for name, least in MEASURES.items()
-    ]
+    limits = [_limit(name, rule).alias(name) for name, rule in MEASURES.items()]
     both = groups.join(whole, F.col("language").eqNullSafe(F.col("whole")))
     return both.select(F.struct("language", "source", *limits).alias("quality_limits"))
 
@@ -145,8 +181,7 @@ def judge(measured: DataFrame, limits: DataFrame, language: str = "lang", source
     languages and sources form groups of their own; repeated rows are judged each.
     """
     limits = broadcast_if_small(limits.checkpoint(), MAX_BROADCAST_GROUPS)
-    counts, limit = F.col("quality"), F.col("quality_limits")
-    base_failed = (counts.n_words < MIN_WORDS) | (100 * counts.n_repeat_words > MAX_REPEAT_PERCENT * counts.n_words)
+    counts, limit, base_failed = F.col("quality"), F.col("quality_limits"), _base_failed()
     usual = F.lit(True)
     for name, share in _shares("quality").items():
         usual = usual & (share <= limit[name])

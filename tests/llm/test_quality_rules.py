@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from ledgerloom.llm.quality_rules import judge, measure_documents, measure_text, thresholds
 
 
@@ -42,6 +44,36 @@ def test_thresholds_reject_symbol_noise_and_keep_a_source_with_its_own_style(spa
     assert set(kept) == {*range(40), 103} and kept[103] == 2
 
 
+@pytest.mark.parametrize("noisy", [30, 60])
+def test_noise_does_not_raise_its_own_limit(spark, noisy):
+    draw = random.Random(noisy)
+    words = [f"{a}{b}" for a in ("ka", "lor", "mi", "sten", "u") for b in ("da", "n", "rik", "to", "vels")]
+    prose = lambda: " ".join(draw.choices(words, k=60))
+    # Invented noise: symbols after every word (a tenth or a third of all characters), or one line over and over.
+    sparse = lambda: " ".join(word + "#" * (i % 2) for i, word in enumerate(draw.choices(words, k=60)))
+    dense = lambda: " ".join(f"{word}##|" for word in draw.choices(words, k=60))
+    lines = lambda: "\n".join([" ".join(draw.choices(words, k=150)), *["ka da"] * 9])
+    kinds = {"sparse": sparse, "dense": dense, "lines": lines}
+    texts = [(kind, make() if i < noisy else prose(), i < noisy) for kind, make in kinds.items() for i in range(100)]
+    # The noisy source is all there is of its language.
+    docs = spark.createDataFrame([(noise, text, kind, kind) for kind, text, noise in texts], "noise boolean, text string, lang string, source string")
+    measured = measure_documents(docs)
+    found = judge(measured, thresholds(measured)).collect()
+    assert not any(row.quality.base_failed for row in found)
+    assert Counter((row.source, row.noise) for row in found if row.quality.kept) == {(kind, False): 100 - noisy for kind in kinds}
+
+
+def test_a_source_with_its_own_style_is_kept_up_to_the_ceiling(spark):
+    words = [f"word{chr(97 + i)}" for i in range(26)]
+    # Invented markup: a source with symbols in every document, and one made of little else.
+    rows = [(" ".join(words), "prose")] * 50 + [(" ".join(f"{w}|" if i % 2 else w for i, w in enumerate(words)), "tables")] * 50
+    rows += [(" ".join(f"{w}||||" for w in words), "junk")] * 50
+    docs = spark.createDataFrame([(text, "en", source) for text, source in rows], "text string, lang string, source string")
+    measured = measure_documents(docs)
+    kept = judge(measured, thresholds(measured)).where("quality.kept").collect()
+    assert Counter(row.source for row in kept) == {"prose": 50, "tables": 50}
+
+
 def test_clashing_columns_and_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, quality int, quality_limits int")
     measured = measure_documents(docs)
