@@ -5,6 +5,10 @@ that, every other long string that follows a sensitive word is measured by how
 many bytes it adds to a compressed stream that already knows the text around it
 and common identifiers.  Names and repeated strings add little; a random key
 cannot be compressed and is reported.
+
+A string without digits may also be a long word or name that the compressor has
+not seen.  It is reported only when its letters follow each other unlike those of
+words, so a passphrase made of ordinary words is not found.
 """
 
 from __future__ import annotations
@@ -15,11 +19,13 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.common_words import COMMON_WORDS
 from ledgerloom.llm.text import utf8_values
 
 #: Kinds of findings, in the order in which findings at one place are listed.
@@ -53,6 +59,13 @@ NOVELTY = 0.85
 #: Bytes that the compressor's table of letter frequencies takes in a long string.
 _TABLE_BYTES = 30
 
+#: Bits that a letter of a string without digits takes at least, given the letter before it.  Words and
+#: names take about 4, random letters 6 to 7; of random strings of 16 letters one in a thousand takes less.
+LETTER_BITS = 4.7
+
+_DIGIT = re.compile(rb"[0-9]")
+_NO_LETTERS = re.compile(rb"[^a-z]+")
+
 _ASSIGN = re.compile(
     rb"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
 )
@@ -82,7 +95,8 @@ def random_share(string: bytes) -> float:
     """
     kinds = ((26, bytes.upper), (26, bytes.lower))
     letters = sum(size for size, changed in kinds if changed(string) != string)
-    return min(1.0, math.log2(10 + letters) / 8 + _TABLE_BYTES / len(string))
+    digits = 10 if _DIGIT.search(string) or not letters else 0
+    return min(1.0, math.log2(digits + letters) / 8 + _TABLE_BYTES / len(string))
 
 
 def novelty(text: bytes, start: int, end: int) -> float:
@@ -98,6 +112,29 @@ def novelty(text: bytes, start: int, end: int) -> float:
     return added / (len(string) * random_share(string))
 
 
+def _letter_codes(string: bytes) -> np.ndarray:
+    """Letters as 1 to 26 whatever their case, and 0 for whatever lies between them."""
+    letters = np.frombuffer(_NO_LETTERS.sub(b"`", string.lower()), dtype=np.uint8)
+    return letters - ord("`")
+
+
+def _pair_bits() -> np.ndarray:
+    """Bits that each letter takes after each other one in common words and identifiers."""
+    codes = _letter_codes(COMMON_WORDS.encode() + IDENTIFIERS)
+    pairs = np.full((27, 27), 0.3)
+    np.add.at(pairs, (codes[:-1], codes[1:]), 1)
+    return -np.log2(pairs / pairs.sum(axis=1, keepdims=True))
+
+
+_PAIR_BITS = _pair_bits()
+
+
+def reads_like_words(string: bytes) -> bool:
+    """Whether the letters of a string follow each other as those of words do."""
+    codes = _letter_codes(string)
+    return len(codes) < 2 or float(_PAIR_BITS[codes[:-1], codes[1:]].mean()) < LETTER_BITS
+
+
 def novel_strings(text: bytes, lower: bytes, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Strings near a sensitive word that neither a known format nor a dictionary explains."""
     if not any(word in lower for word in _SENSITIVE_WORDS):
@@ -114,8 +151,9 @@ def novel_strings(text: bytes, lower: bytes, known: list[tuple[int, int, int]])
             done = end = _CANDIDATE.match(text, start).end()
             string, before = text[start:end], bisect_left(begins, end)
             explained = before > 0 and reach[before - 1] > start
-            mixed = any(48 <= byte < 58 for byte in string) and not string.isdigit()
-            if mixed and not explained and novelty(text, start, end) >= NOVELTY:
+            if explained or string.isdigit() or (not _DIGIT.search(string) and reads_like_words(string)):
+                continue
+            if novelty(text, start, end) >= NOVELTY:
                 found.append((start, end, 3))
     return found
 

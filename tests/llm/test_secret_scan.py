@@ -60,3 +60,25 @@ def test_long_random_strings_are_found_and_long_names_are_not():
     words = "request handler default account customer invoice payment service provider manager factory report".split()
     for count in (20, 60, 400):
         assert scan_text(f"private {'/'.join(draw.choices(words, k=count))}2 end".encode()) == []
+
+
+def test_secrets_without_digits_are_found():
+    draw = random.Random(8)
+    for letters in (string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters):
+        for length, times in ((16, 500), (20, 500), (40, 100), (400, 20), (20_000, 2)):
+            found = 0
+            for _ in range(times):
+                secret = "".join(draw.choices(letters, k=length))
+                found += scan_text(f"passphrase {secret} end".encode()) == [(11, 11 + length, 3)]
+            assert found >= 0.99 * times, (letters, length, found)
+
+
+def test_long_words_and_names_without_digits_are_not_reported():
+    names = (
+        "internationalization incomprehensibilities counterrevolutionary Lebensversicherungsgesellschaft "
+        "Rechtsschutzversicherung professionnellement extraordinariamente getAuthenticationProvider "
+        "org/example/security/SessionRepository customer_session_identifier DEFAULT_CONNECTION_TIMEOUT "
+        "---------------------- ====================== ______________________"
+    )
+    for name in names.split():
+        assert scan_text(f"bearer {name} end".encode()) == [], name
