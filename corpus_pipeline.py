@@ -1,17 +1,18 @@
 """A training corpus from raw documents, stage by stage.
 
 Every stage takes the documents that the stage before it kept and returns
-documents again; the last one returns token ids.  A caller writes each stage's
-result and reads it back, so that a lost executor never costs more than a stage.
+documents again; the last one returns token ids.  Each stage's result is written
+and read back, so that a lost executor never costs more than a stage.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.config import shared_checkpoint_dir
 from ledgerloom.llm.bpe import decode_column, encode_column
 from ledgerloom.llm.mixing import mix_sources
 from ledgerloom.llm.quality_rules import judge, measure_documents, thresholds
@@ -93,6 +94,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents of a folder."""
+    """All stages over the documents of a folder.
+
+    What one stage hands to the next stays as Parquet in a new folder under the
+    checkpoint folder, because the returned rows are read from it.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return reduce(lambda kept, stage: stage[1](spark, kept, folder), STAGES, docs)
+    written = f"{shared_checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex[:10]}"
+    *earlier, (_, last) = STAGES
+    for name, stage in earlier:
+        kept = stage(spark, docs, folder)
+        kept.write.parquet(f"{written}/{name}")
+        docs = spark.read.schema(kept.schema).parquet(f"{written}/{name}")
+    return last(spark, docs, folder)

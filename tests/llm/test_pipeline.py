@@ -48,3 +48,20 @@ def test_empty_documents_pass_all_stages(spark, docs):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
     assert docs.isEmpty()
+
+
+def test_every_stage_reads_what_the_one_before_it_wrote(spark, docs, tmp_path, monkeypatch):
+    read = {}
+
+    def watched(name, stage):
+        def run_stage(session, given, folder):
+            read[name] = {file.rsplit("/", 2)[-2] for file in given.inputFiles()}
+            return stage(session, given, folder)
+        return name, run_stage
+
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*stage) for stage in corpus_pipeline.STAGES])
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    names = list(read)
+    assert read == dict(zip(names, [{name} for name in ("documents.parquet", *names)]))
+    assert result.count() > 20
