@@ -49,8 +49,7 @@ class Rule(NamedTuple):
 MEASURES = {
     "symbol_share": Rule(16.0, 0.05, 0.2),
     "duplicate_line_share": Rule(16.0, 0.5, 0.8),
-    "repeat_share": Rule(16.0, 0.3, 1.0),
-    "word_length": Rule(4.0, 4.0, 4.0),
+    "word_length": Rule(5.0, 1.0, 4.0),
 }
 
 #: Limits of at most this many languages and sources are broadcast; more are joined by a shuffle.
@@ -121,7 +120,6 @@ def _shares(counts: str) -> dict[str, Column]:
     return {
         "symbol_share": F.col(f"{counts}.n_symbols") / one("word_chars"),
         "duplicate_line_share": F.col(f"{counts}.n_dup_lines") / one("n_lines"),
-        "repeat_share": F.col(f"{counts}.n_repeat_words") / one("n_words"),
         "word_length": F.col(f"{counts}.word_chars") / one("n_words"),
     }
 

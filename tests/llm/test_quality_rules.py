@@ -79,3 +79,13 @@ def test_clashing_columns_and_an_empty_table(spark):
     measured = measure_documents(docs)
     result = judge(measured, thresholds(measured))
     assert result.columns == ["doc_id", "text", "lang", "source", "quality"] and result.isEmpty()
+
+
+def test_usual_word_lengths_decide_which_are_too_long(spark):
+    draw = random.Random(4)
+    make = lambda sizes: " ".join("".join(draw.choices("abcdefgh", k=draw.choice(sizes))) for _ in range(100))
+    # Invented words: about five letters in most texts, eight in one.
+    docs = spark.createDataFrame([(i, make((3, 4, 5, 6, 7) if i else (8,)), "en", "books") for i in range(60)], "doc_id long, text string, lang string, source string")
+    measured = measure_documents(docs)
+    rejected = judge(measured, thresholds(measured)).where("not quality.kept").collect()
+    assert [row.doc_id for row in rejected] == [0]
