@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.bpe import decode_column, encode_column
+from ledgerloom.llm.lexical_search import rank_documents
+from ledgerloom.llm.minhash import near_duplicate_sets
 from ledgerloom.llm.mixing import mix_sources
 from ledgerloom.llm.neighbours import nearest_neighbours
 from ledgerloom.llm.quality_model import TRAINING_ROWS, fit_quality_model, score_column
@@ -141,6 +143,17 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document whose pairs of words are mostly shared, and whether it stands for its group."""
+    grouped = near_duplicate_sets(read_table(spark, folder, "documents"))
+    return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path and verdict of every page."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
