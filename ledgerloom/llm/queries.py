@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.alignment import align_tokens
 from ledgerloom.llm.bpe import decode_column, encode_column
 from ledgerloom.llm.lexical_search import rank_documents
 from ledgerloom.llm.minhash import near_duplicate_sets
@@ -149,6 +150,12 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a byte-level and a sentence-piece tokenizer cut each document alike."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return align_tokens(spark, read_table(spark, folder, "documents"), *files)
+
+
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
