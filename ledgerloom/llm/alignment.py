@@ -14,6 +14,7 @@ they are refined with the bytes that the tokens decode to.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -26,12 +27,13 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.processors import ByteLevel
 
+from ledgerloom.config import shared_checkpoint_dir
 from ledgerloom.llm.text import str_values
 from ledgerloom.llm.vocabulary import byte_symbols, text_chunks
 from ledgerloom.operators.joins import broadcast_if_small
 
 #: Aligned words that a Python worker remembers before it starts afresh.
-MEMO_WORDS = 200_000
+MEMO_WORDS = 400_000
 
 #: Pairs of token ids that are broadcast with their counts; more are joined by a shuffle.
 MAX_BROADCAST_PAIRS = 8_000_000
@@ -46,7 +48,7 @@ class TokenAligner:
     """Aligns words with one pair of vocabularies and remembers them.
 
     Per word it keeps the number of A tokens, B tokens and groups, the groups as
-    text, and the linked ids as ``a * pieces + b``.
+    text, and the linked ids as ``a << 32 | b``.
     """
 
     def __init__(self, byte_level: str, pieces: bytes):
@@ -67,7 +69,6 @@ class TokenAligner:
             bytes([int(byte[1], 16)]) if byte else name.replace("▁", " ").encode() for name, byte in zip(names, single)
         ]
         self.is_byte = np.array([byte is not None for byte in single])
-        self.pieces = len(names)
         self.forget()
 
     def forget(self) -> None:
@@ -142,7 +143,7 @@ class TokenAligner:
         if not same:
             return [""], np.zeros((1, 3), dtype=np.int64), np.empty(0, dtype=np.int64), np.zeros(1, dtype=np.int64)
         cuts = np.union1d(a_ends, b_ends)
-        links = a_ids[np.searchsorted(a_ends, cuts)] * self.pieces + b_ids[np.searchsorted(b_ends, cuts)]
+        links = a_ids[np.searchsorted(a_ends, cuts)] << 32 | b_ids[np.searchsorted(b_ends, cuts)]
         shared = np.intersect1d(a_ends, b_ends)
         upto = [np.searchsorted(ends, word_ends, side="right") for ends in (a_ends, b_ends, shared, cuts)]
         sizes = [np.diff(one, prepend=0) for one in upto]
@@ -174,84 +175,66 @@ def _aligner(byte_level: str, pieces: bytes) -> TokenAligner:
     return TokenAligner(byte_level, pieces)
 
 
-def _pair_counts(text: Column, docs: DataFrame, files) -> DataFrame:
-    """(pair, documents): how many documents hold each linked pair of ids."""
+def align_column(spark: SparkSession, text: Column, byte_level: str, pieces: str) -> Column:
+    """How two tokenizers cut each whole text, as a struct.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(*files.value)
-        for batch in batches:
-            held = []
-            for places in aligner.read(str_values(batch.column(0))):
-                if places is not None:
-                    held.append(np.unique(aligner.links_of(places)))
-            pairs, documents = np.unique(np.concatenate([np.empty(0, dtype=np.int64), *held]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(documents)], ["pair", "n"])
-
-    counted = docs.select(text.alias("text")).mapInArrow(count, "pair long, n long")
-    return counted.groupBy("pair").agg(F.sum("n").alias("documents"))
-
-
-def _aligned_column(text: Column, files) -> Column:
-    """Struct of n_a, n_b, n_groups, groups and the distinct linked pairs with their occurrences."""
+    ``byte_level`` and ``pieces`` are the paths of a byte-level JSON vocabulary (A)
+    and a sentence-piece model (B).  ``n_a``, ``n_b`` and ``n_groups`` count tokens and
+    groups; ``groups`` writes the ids of each group, as in ``5,8|7;2|4,4``; ``links`` holds
+    the linked pairs of ids as ``a_id << 32 | b_id`` and ``times`` how often each occurs.
+    Texts that are null, empty or changed by B have no tokens.
+    """
+    with open(byte_level, encoding="utf-8") as one, open(pieces, "rb") as two:
+        files = spark.sparkContext.broadcast((one.read(), two.read()))
 
-    @F.arrow_udf("n_a long, n_b long, n_groups long, groups string, pairs array<long>, times array<long>")
+    @F.arrow_udf("n_a long, n_b long, n_groups long, groups string, links array<long>, times array<int>")
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         aligner = _aligner(*files.value)
         for batch in batches:
-            counts, groups, pairs, times, ends = [], [], [], [], [0]
+            counts, groups, ends = [], [], [0]
+            links, times = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
             for places in aligner.read(str_values(batch)):
                 if places is None:
                     places = np.empty(0, dtype=np.int64)
                 counts.append(aligner.counts[places].sum(axis=0))
                 groups.append(";".join(map(aligner.groups.__getitem__, places.tolist())))
-                for values, some in zip((pairs, times), np.unique(aligner.links_of(places), return_counts=True)):
+                for values, some in zip((links, times), np.unique(aligner.links_of(places), return_counts=True)):
                     values.append(some)
-                ends.append(ends[-1] + len(pairs[-1]))
-            totals = np.array(counts, dtype=np.int64).reshape(-1, 3)
-            offsets = pa.array(ends, pa.int32())
-            lists = [
-                pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.empty(0, dtype=np.int64), *values])))
-                for values in (pairs, times)
-            ]
+                ends.append(ends[-1] + len(links[-1]))
+            totals, offsets = np.array(counts, dtype=np.int64).reshape(-1, 3), pa.array(ends, pa.int32())
+            flat = [pa.array(np.concatenate(links)), pa.array(np.concatenate(times), pa.int32())]
+            lists = [pa.ListArray.from_arrays(offsets, values) for values in flat]
             fields = [*map(pa.array, totals.T), pa.array(groups, pa.string()), *lists]
-            yield pa.StructArray.from_arrays(fields, ["n_a", "n_b", "n_groups", "groups", "pairs", "times"])
+            yield pa.StructArray.from_arrays(fields, ["n_a", "n_b", "n_groups", "groups", "links", "times"])
 
     return align(text)
 
 
-def align_tokens(
-    spark: SparkSession, docs: DataFrame, byte_level: str, pieces: str, key: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """How two tokenizers' cuts of each text agree.
+def weigh_links(aligned: DataFrame) -> DataFrame:
+    """``aligned`` without ``links`` and ``times``, but with n_links, n_best and count_sum.
 
-    ``byte_level`` and ``pieces`` are the paths of a byte-level JSON vocabulary (A)
-    and a sentence-piece model (B).  Returns per row of ``docs`` key, n_a, n_b,
-    n_groups, n_links, n_best, count_sum and groups_sha256.  A link's count is the
-    number of documents that hold its pair of ids; ``n_best`` counts links whose
-    count is the highest of their A id, and ``count_sum`` adds up all counts.  Texts
-    that are null, empty or changed by B have no tokens: zeros and an empty digest.
+    A link's count is the number of rows that hold its pair of ids.  ``n_best`` counts
+    links whose count is the highest of their A id, ties included, and ``count_sum``
+    adds up all counts.  The rows are written once below the checkpoint folder,
+    because the counts must be known before any row is judged.
     """
-    with open(byte_level, encoding="utf-8") as one, open(pieces, "rb") as two:
-        files = spark.sparkContext.broadcast((one.read(), two.read()))
-        size = SentencePieceProcessor(model_file=pieces).get_piece_size()
-    counts = _pair_counts(F.col(text), docs, files).checkpoint()
-    a_id = F.floor(F.col("pair") / size)
-    highest = counts.groupBy(a_id.alias("a_id")).agg(F.max("documents").alias("most"))
-    judged = counts.join(highest, a_id == F.col("a_id")).select("pair", "documents", (F.col("documents") == F.col("most")).alias("best"))
-
-    aligned = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), _aligned_column(F.col(text), files).alias("found")
-    )
-    digest = F.when(F.col("found.n_a") > 0, F.sha2(F.col("found.groups").cast("binary"), 256)).otherwise("")
-    own = ["row", "key", "n_a", "n_b", "n_groups", "groups_sha256"]
-    rows = aligned.select(
-        "row", "key", "found.n_a", "found.n_b", "found.n_groups", digest.alias("groups_sha256"),
-        F.explode_outer(F.arrays_zip("found.pairs", "found.times")).alias("link"),
-    ).select(*own, F.col("link.pairs").alias("linked"), F.col("link.times").alias("times"))
-    met = rows.join(broadcast_if_small(judged, MAX_BROADCAST_PAIRS), F.col("linked") == F.col("pair"), "left")
-    summed = met.groupBy(*own).agg(
-        F.coalesce(F.sum("times"), F.lit(0)).alias("n_links"),
-        F.coalesce(F.sum(F.when(F.col("best"), F.col("times"))), F.lit(0)).alias("n_best"),
-        F.coalesce(F.sum(F.col("times") * F.col("documents")), F.lit(0)).alias("count_sum"),
+    spark = aligned.sparkSession
+    written = f"{shared_checkpoint_dir(spark).rstrip('/')}/alignment-{uuid.uuid4().hex[:10]}"
+    numbered = aligned.withColumn("link_row", F.monotonically_increasing_id())
+    numbered.write.option("compression", "zstd").parquet(written)
+    stored = spark.read.schema(numbered.schema).parquet(written)
+
+    counts = stored.select(F.explode("links").alias("link")).groupBy("link").agg(F.count(F.lit(1)).alias("held")).checkpoint()
+    a_id = F.shiftright("link", 32)
+    highest = counts.groupBy(a_id.alias("a_id")).agg(F.max("held").alias("most"))
+    judged = counts.join(highest, a_id == F.col("a_id")).select("link", "held", (F.col("held") == F.col("most")).alias("best"))
+
+    single = stored.select("link_row", F.explode(F.arrays_zip("links", "times")).alias("one"))
+    single = single.select("link_row", F.col("one.links").alias("link"), F.col("one.times").alias("times"))
+    summed = single.join(broadcast_if_small(judged, MAX_BROADCAST_PAIRS), "link").groupBy("link_row").agg(
+        F.sum("times").alias("n_links"),
+        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
+        F.sum(F.col("times") * F.col("held")).alias("count_sum"),
     )
-    return summed.select(F.col("key").alias(key), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    found = stored.drop("links", "times").join(summed, "link_row", "left").drop("link_row")
+    return found.fillna(0, ["n_links", "n_best", "count_sum"])

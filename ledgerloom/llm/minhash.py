@@ -6,11 +6,11 @@ hashes.  The key of a table is a pair of collections, so ``c`` collections serve
 ``c * (c - 1) / 2`` tables, and the number of hashes is about the square root of what
 separate tables would need.
 
-Nothing is compared within a whole table key.  First every member of a key is
-checked against one of them, which connects most groups of copies.  Only members of
-keys that are still in several pieces are compared further, and only where they
-share one of their rarest shingles, which two similar sets always do.  Every link
-is confirmed on the full sets.
+No key has all its members compared.  First every member is checked against one of
+them, the lead, which connects most groups of copies.  Members of keys that are still
+in several pieces are compared further only where they differ from the lead in the same
+rare shingles, which two linked sets always do.  Every link is confirmed on the full
+sets.
 """
 
 from __future__ import annotations
@@ -123,22 +123,24 @@ def shingle_column(text: Column, shingle: int = 2) -> Column:
 
 
 def table_members(nodes: DataFrame) -> DataFrame:
-    """(table_key, node) wherever a key is shared, from ``nodes`` (node, keys).
+    """(table_key, node, lead) wherever a key is shared, from ``nodes`` (node, keys).
 
     Collections that no other set agrees with are left out before pairs are
     formed, so most documents give no rows.  Keys with equal members are named once.
+    ``lead`` is the member that agrees with most others in single collections: in a
+    group of copies, one close to all of them.
     """
     single = nodes.select("node", F.explode("keys").alias("part"))
-    shared = single.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("part")
-    kept = single.join(shared, "part", "left_semi")
-    parts = kept.groupBy("node").agg(F.sort_array(F.collect_list("part")).alias("parts")).where("size(parts) > 1")
+    shared = single.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    own_parts = [F.sort_array(F.collect_list("part")).alias("parts"), F.sum("n").alias("weight")]
+    parts = single.join(shared, "part").groupBy("node").agg(*own_parts).where("size(parts) > 1")
     pairs = F.expr("flatten(transform(parts, (a, i) -> transform(slice(parts, i + 2, size(parts)), b -> xxhash64(a, b))))")
-    tables = parts.select("node", F.explode(pairs).alias("table_key")).checkpoint()
+    tables = parts.select("node", "weight", F.explode(pairs).alias("table_key")).checkpoint()
     members = tables.groupBy("table_key").agg(
-        F.count(F.lit(1)).alias("n"), F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("print")
+        F.count(F.lit(1)).alias("n"), F.max_by("node", F.struct("weight", "node")).alias("lead"), F.bit_xor(F.xxhash64("node")).alias("print")
     )
-    named = members.where("n > 1").groupBy("n", "least", "print").agg(F.min("table_key").alias("table_key"))
-    return tables.join(named.select("table_key", "least"), "table_key").checkpoint()
+    named = members.where("n > 1").groupBy("n", "lead", "print").agg(F.min("table_key").alias("table_key"))
+    return tables.join(named.select("table_key", "lead"), "table_key").drop("weight").checkpoint()
 
 
 def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -156,29 +158,44 @@ def _sizes_fit(one: Column, two: Column, percent: int) -> Column:
     return 100 * F.least(one, two).cast("long") >= percent * F.greatest(one, two).cast("long")
 
 
-def rare_shingle_pairs(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different groups that may be linked, from ``sets`` (node, members) and ``groups`` (node, root).
+def difference_pairs(compared: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups that may be linked though one of them is not linked with their lead.
 
-    Two sets that share ``percent`` of 100 members agree in one of their rarest
-    shingles: of ``n`` members it is enough to look at all but the last
-    ``percent * n / 100 - 1``.  Of each shingle's largest group no two members are paired.
+    ``compared`` holds lead, lead_size, node, size, root and ``apart``, the shingles
+    that only one of lead and node has.  Sets as similar as asked differ in at most
+    ``most`` times their sizes.  When a set differs from the lead in more than that,
+    any set it is linked with must differ from the lead in many of the same
+    shingles, so the two agree in one of the rarest of these.
     """
-    single = sets.select("node", F.size("members").alias("size"), F.explode("members").alias("member"))
-    spread = single.groupBy("member").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    order = Window.partitionBy("node").orderBy("n", "member")
+    most = (100 - percent) / (100 + percent)
+    n_apart = F.size("apart")
+    excess = n_apart - most * (F.col("size") + F.col("lead_size"))
+    common = (n_apart - most * (F.col("size") - F.col("lead_size"))) / 2
+
+    def reach(least: Column) -> Column:
+        return n_apart - F.greatest(F.ceil(least - 1e-6), F.lit(1)) + 1
+
+    own = ["lead", "node", "size", "root", "n_apart", "far", "reach", "near_reach"]
+    far = excess > 0
+    single = compared.withColumn("n_apart", n_apart).withColumn("far", far).withColumn("near_reach", reach(common))
+    single = single.withColumn("reach", F.when(far, reach(excess / 2)).otherwise(F.col("near_reach")))
+    single = single.select(*own, F.explode("apart").alias("member"))
+    spread = single.groupBy("lead", "member").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    order = Window.partitionBy("lead", "node").orderBy("n", "member")
     # Shingles of one set only come first in the order, though they lead to no partner.
-    alone = F.col("size") - F.count(F.lit(1)).over(Window.partitionBy("node"))
-    ranked = single.join(spread, "member").withColumn("place", F.row_number().over(order) + alone)
-    reach = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
-    rare = ranked.where(F.col("place") <= reach).select("node", "size", "member").join(groups, "node").checkpoint()
+    alone = F.col("n_apart") - F.count(F.lit(1)).over(Window.partitionBy("lead", "node"))
+    ranked = single.join(spread, ["lead", "member"]).withColumn("place", F.row_number().over(order) + alone)
+    rare = ranked.where("place <= reach").withColumn("near", F.expr("place <= near_reach"))
+    rare = rare.select("lead", "member", F.struct("node", "size", "root", "n_apart", "far", "near", "place").alias("one")).checkpoint()
 
-    biggest = rare.groupBy("member", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("member")
-    biggest = biggest.agg(F.max(F.struct("n", "root")).alias("top"), F.count(F.lit(1)).alias("roots")).where("roots > 1")
-    rare = rare.join(biggest.select("member", F.col("top.root").alias("main")), "member")
-    others = rare.where("root != main").select("member", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("size").alias("size_a"))
-    apart = (F.col("root") != F.col("root_a")) & ((F.col("root") == F.col("main")) | (F.col("a") < F.col("node")))
-    found = others.join(rare, "member").where(apart & _sizes_fit(F.col("size_a"), F.col("size"), percent))
-    return found.select("a", F.col("node").alias("b")).distinct()
+    a, b = F.col("one"), F.col("two")
+    once = ~b.far & b.near | b.far & a.near & b.near & (a.node < b.node)
+    # From the first shingle they agree in, what follows in both must suffice.
+    rest = 1 + F.least(a.n_apart - a.place, b.n_apart - b.place)
+    enough = 2 * rest + 1e-6 >= a.n_apart + b.n_apart - most * (a["size"] + b["size"])
+    met = rare.where("one.far").join(rare.withColumnRenamed("one", "two"), ["lead", "member"])
+    fits = (a.root != b.root) & once & enough & _sizes_fit(a["size"], b["size"], percent)
+    return met.where(fits).select(a.node.alias("a"), b.node.alias("b")).distinct()
 
 
 def near_duplicate_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 2, percent: int = 80) -> DataFrame:
@@ -204,16 +221,22 @@ def near_duplicate_sets(docs: DataFrame, key: str = "doc_id", text: str = "text"
     texts = docs.select(place.alias("place"), words.alias("words")).join(chosen, F.col("place").eqNullSafe(F.col("chosen")))
     sets = texts.select("node", shingle_column(F.col("words"), shingle).alias("members")).dropDuplicates(["node"]).checkpoint()
 
-    nearest = tables.where("node != least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
-    links = confirmed_links(nearest, sets, percent).checkpoint()
+    led = tables.where("node != lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
+    links = confirmed_links(led, sets, percent).checkpoint()
     groups = connected_components(links)
     groups = sets.select("node").join(groups, "node", "left").select("node", F.coalesce("root", "node").alias("root")).checkpoint()
 
-    pieces = tables.join(groups, "node").groupBy("table_key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"))
+    pieces = tables.join(groups, "node").groupBy("table_key")
+    pieces = pieces.agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"))
     broken = pieces.where("low != high and n > 2").select("table_key")
-    left = sets.join(tables.join(broken, "table_key").select("node").distinct(), "node", "left_semi").checkpoint()
+    left = tables.where("node != lead").join(broken, "table_key").select("lead", "node").distinct().checkpoint()
     if not left.isEmpty():
-        more = confirmed_links(rare_shingle_pairs(left, groups, percent), left, percent)
+        leads = sets.select(F.col("node").alias("lead"), F.col("members").alias("lead_members"))
+        apart = F.concat(F.array_except("members", "lead_members"), F.array_except("lead_members", "members"))
+        compared = left.join(leads, "lead").join(sets, "node").join(groups, "node").select(
+            "lead", F.size("lead_members").alias("lead_size"), "node", F.size("members").alias("size"), "root", apart.alias("apart")
+        )
+        more = confirmed_links(difference_pairs(compared, percent), sets, percent)
         known = groups.where("node != root").select(F.col("root").alias("a"), F.col("node").alias("b"))
         groups = connected_components(known.union(more))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.alignment import align_tokens
+from ledgerloom.llm.alignment import align_column, weigh_links
 from ledgerloom.llm.bpe import decode_column, encode_column
 from ledgerloom.llm.lexical_search import rank_documents
 from ledgerloom.llm.minhash import near_duplicate_sets
@@ -153,7 +153,12 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """Where a byte-level and a sentence-piece tokenizer cut each document alike."""
     files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
-    return align_tokens(spark, read_table(spark, folder, "documents"), *files)
+    docs = read_table(spark, folder, "documents")
+    found = docs.select("doc_id", align_column(spark, F.col("text"), *files).alias("cut"))
+    digest = F.when(F.col("cut.n_a") > 0, sha256_text(F.col("cut.groups"))).otherwise("")
+    own = [f"cut.{name}" for name in ("n_a", "n_b", "n_groups", "links", "times")]
+    weighed = weigh_links(found.select("doc_id", *own, digest.alias("groups_sha256")))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,11 +4,12 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ledgerloom.llm import alignment
-from ledgerloom.llm.alignment import align_tokens
+from ledgerloom.llm.alignment import align_column, weigh_links
 from ledgerloom.llm.vocabulary import byte_symbols, tokenizer_file
 
 from ..conftest import data_dir
@@ -66,6 +67,13 @@ def plain_alignment(rows):
     ]
 
 
+def aligned(spark, docs):
+    found = docs.select("doc_id", align_column(spark, F.col("text"), *FILES).alias("cut")).select("doc_id", "cut.*")
+    rows = weigh_links(found).collect()
+    digest = lambda row: hashlib.sha256(row.groups.encode()).hexdigest() if row.n_a else ""
+    return [(row.doc_id, row.n_a, row.n_b, row.n_groups, row.n_links, row.n_best, row.count_sum, digest(row)) for row in rows]
+
+
 def by_key(rows):
     return sorted(map(tuple, rows), key=lambda row: (row[0] is None, row))
 
@@ -85,15 +93,15 @@ def test_alignment_agrees_with_comparing_all_tokens(spark, monkeypatch, memo):
     texts = ODD + ["".join(draw.choices(alphabet, k=draw.randint(1, 60))) for _ in range(200)]
     rows = [*enumerate(texts), (None, "a b"), (3, "a b"), (3, "a b")]
     docs = spark.createDataFrame([(*row, 1) for row in rows], "doc_id long, text string, pair int")
-    assert by_key(align_tokens(spark, docs, *FILES).collect()) == by_key(plain_alignment(rows))
+    assert by_key(aligned(spark, docs)) == by_key(plain_alignment(rows))
 
 
 def test_whole_table_without_broadcast(spark, monkeypatch):
     monkeypatch.setattr(alignment, "MAX_BROADCAST_PAIRS", 10)
     docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").select("doc_id", "text").where("length(text) < 20000")
     rows = list(map(tuple, docs.collect()))
-    assert by_key(align_tokens(spark, docs, *FILES).collect()) == by_key(plain_alignment(rows))
+    assert by_key(aligned(spark, docs)) == by_key(plain_alignment(rows))
 
 
 def test_empty_table(spark):
-    assert align_tokens(spark, spark.createDataFrame([], "doc_id long, text string"), *FILES).collect() == []
+    assert aligned(spark, spark.createDataFrame([], "doc_id long, text string")) == []
