@@ -69,6 +69,9 @@ class TokenAligner:
             bytes([int(byte[1], 16)]) if byte else name.replace("▁", " ").encode() for name, byte in zip(names, single)
         ]
         self.is_byte = np.array([byte is not None for byte in single])
+        numbers = [str(i) for i in range(max(len(tokens), len(names)))]
+        # An id as text: inside a group, and as the last one of its tokenizer.
+        self.inner, self.last_a, self.last_b = (np.array([i + end for i in numbers], dtype=object) for end in ",|;")
         self.forget()
 
     def forget(self) -> None:
@@ -77,13 +80,27 @@ class TokenAligner:
         self.counts = np.empty((0, 3), dtype=np.int64)
         self.links = np.empty(0, dtype=np.int64)
         self.starts = np.zeros(1, dtype=np.int64)
+        self.uses = np.empty(0, dtype=np.int64)
+
+    def forget_rare(self) -> None:
+        """Keep only words that were met again since they were learned, if these are few enough."""
+        kept = np.flatnonzero(self.uses > 1)
+        if len(kept) > MEMO_WORDS // 2:
+            self.forget()
+            return
+        words, sizes = list(self.known), np.diff(self.starts)[kept]
+        self.links = self.links_of(kept)
+        self.known = {words[old]: new for new, old in enumerate(kept.tolist())}
+        self.groups = [self.groups[i] for i in kept.tolist()]
+        self.counts, self.uses = self.counts[kept], np.zeros(len(kept), dtype=np.int64)
+        self.starts = np.cumsum(np.append(0, sizes))
 
     def read(self, texts: list[str]) -> Iterator[np.ndarray | None]:
         """The places of each text's words in the memo; None for a text without tokens."""
         for chunk in text_chunks(texts):
             split = [_WORDS.findall(" " + text) if text else [] for text in chunk]
             if len(self.known) > MEMO_WORDS:
-                self.forget()
+                self.forget_rare()
             new = list(set(chain.from_iterable(split)).difference(self.known))
             # Words at the end of a text may end in white space, which would run into the next word.
             joined = [word for word in new if not word[-1].isspace()]
@@ -91,6 +108,7 @@ class TokenAligner:
             self._learn([[word] for word in new if word[-1].isspace()])
             for words in split:
                 places = np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
+                np.add.at(self.uses, places, 1)
                 yield places if len(places) and self.counts[places, 0].all() else None
 
     def _learn(self, runs: list[list[str]]) -> None:
@@ -104,13 +122,15 @@ class TokenAligner:
             self.groups += groups
         self.counts = np.concatenate([self.counts, *(counts for _, counts, _, _ in found)])
         self.links = np.concatenate([self.links, *(links for _, _, links, _ in found)])
+        self.uses = np.append(self.uses, np.zeros(len(self.known) - len(self.uses), dtype=np.int64))
         sizes = np.concatenate([sizes for _, _, _, sizes in found])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
 
     def _first_cuts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the A tokens and the byte at which each ends."""
         encoding = self.first.encode(text, add_special_tokens=False)
-        ids, spans = np.array(encoding.ids, dtype=np.int64), np.array(encoding.offsets, dtype=np.int64).reshape(-1, 2)
+        ids = np.array(encoding.ids, dtype=np.int64)
+        spans = np.fromiter(chain.from_iterable(encoding.offsets), dtype=np.int64, count=2 * len(ids)).reshape(-1, 2)
         place = np.arange(len(text) + 1)
         if not text.isascii():
             points = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
@@ -123,7 +143,8 @@ class TokenAligner:
     def _second_cuts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the B tokens and the byte at which each ends; the text's first blank is the one that B adds."""
         pieces = self.second.encode(text[1:], return_type="proto").pieces
-        ids, starts, ends = np.array([(piece.id, piece.begin, piece.end) for piece in pieces], dtype=np.int64).reshape(-1, 3).T
+        read = chain.from_iterable((piece.id, piece.begin, piece.end) for piece in pieces)
+        ids, starts, ends = np.fromiter(read, dtype=np.int64, count=3 * len(pieces)).reshape(-1, 3).T
         # The bytes of a character all start at its first byte by their spans, as does an added blank before them.
         new = np.append(True, (starts[1:] != starts[:-1]) | ~self.is_byte[ids[:-1]])[: len(ids)]
         nth = np.arange(len(ids)) - np.maximum.accumulate(np.where(new, np.arange(len(ids)), 0))
@@ -142,14 +163,25 @@ class TokenAligner:
             return list(chain.from_iterable(groups)), *map(np.concatenate, (counts, links, sizes))
         if not same:
             return [""], np.zeros((1, 3), dtype=np.int64), np.empty(0, dtype=np.int64), np.zeros(1, dtype=np.int64)
-        cuts = np.union1d(a_ends, b_ends)
+        cut_by = np.zeros(int(word_ends[-1]) + 1, dtype=np.int8)
+        cut_by[a_ends] += 1
+        cut_by[b_ends] += 2
+        cuts, shared = np.flatnonzero(cut_by), np.flatnonzero(cut_by == 3)
         links = a_ids[np.searchsorted(a_ends, cuts)] << 32 | b_ids[np.searchsorted(b_ends, cuts)]
-        shared = np.intersect1d(a_ends, b_ends)
         upto = [np.searchsorted(ends, word_ends, side="right") for ends in (a_ends, b_ends, shared, cuts)]
         sizes = [np.diff(one, prepend=0) for one in upto]
-        names = _group_names(a_ids, np.searchsorted(a_ends, shared), b_ids, np.searchsorted(b_ends, shared))
-        borders = [0, *upto[2].tolist()]
-        groups = [";".join(names[i:j]) for i, j in zip(borders, borders[1:])]
+
+        # All ids as text in the order they are written: each group's A tokens, then its B tokens.
+        a_group, b_group = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
+        a_upto, b_upto = (np.searchsorted(ends, shared, side="right") for ends in (a_ends, b_ends))
+        written = np.empty(len(a_ids) + len(b_ids), dtype=object)
+        a_last, b_last = cut_by[a_ends] == 3, cut_by[b_ends] == 3
+        a_texts = np.where(a_last, self.last_a[a_ids], self.inner[a_ids])
+        b_texts = np.where(b_last, self.last_b[b_ids], self.inner[b_ids])
+        written[np.arange(len(a_ids)) + np.append(0, b_upto)[a_group]] = a_texts
+        written[np.arange(len(b_ids)) + a_upto[b_group]] = b_texts
+        written, borders = written.tolist(), [0, *(upto[0] + upto[1]).tolist()]
+        groups = ["".join(written[i:j])[:-1] for i, j in zip(borders, borders[1:])]
         return groups, np.stack(sizes[:3], axis=1), links, sizes[3]
 
     def links_of(self, places: np.ndarray) -> np.ndarray:
@@ -159,16 +191,6 @@ class TokenAligner:
         return self.links[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))]
 
 
-def _group_names(a_ids: np.ndarray, a_last: np.ndarray, b_ids: np.ndarray, b_last: np.ndarray) -> list[str]:
-    """Each group as ``a1,a2|b1``, from the place of its last A and B token."""
-    a_names, b_names = list(map(str, a_ids.tolist())), list(map(str, b_ids.tolist()))
-    names, a, b = [], 0, 0
-    for a_end, b_end in zip((a_last + 1).tolist(), (b_last + 1).tolist()):
-        names.append(",".join(a_names[a:a_end]) + "|" + ",".join(b_names[b:b_end]))
-        a, b = a_end, b_end
-    return names
-
-
 @lru_cache(maxsize=1)
 def _aligner(byte_level: str, pieces: bytes) -> TokenAligner:
     """The process's aligner for a pair of vocabulary files."""
