@@ -11,13 +11,14 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerloom.llm.text import str_values
 from ledgerloom.llm.vocabulary import WordPattern, is_latin, parse_vocabulary, read_vocabulary, text_chunks
@@ -36,10 +37,16 @@ def split_words(text: str) -> list[str]:
     return _WORDS.split(text.lower())
 
 
+def has_new_characters(text: str) -> bool:
+    """True when a text holds characters that Python's Unicode table doesn't know yet."""
+    return not is_latin(text) and any(unicodedata.category(character) == "Cn" for character in set(text))
+
+
 class TextEncoder:
     """Encodes texts with one vocabulary and remembers the words it has merged."""
 
     def __init__(self, content: str):
+        self.content = content
         self.vocabulary = parse_vocabulary(content)
         self.known: dict[str, tuple[int, ...]] = {}
         self.marks = tuple(self.vocabulary.special)
@@ -64,9 +71,20 @@ class TextEncoder:
 
     def _words(self, text: str) -> list[str]:
         if not any(mark in text for mark in self.marks):
-            return split_words(text)
+            return self._split(text)
         pieces = [piece for piece in self.special.split(text) if piece]
-        return list(chain.from_iterable([piece] if piece in self.marks else split_words(piece) for piece in pieces))
+        return list(chain.from_iterable([piece] if piece in self.marks else self._split(piece) for piece in pieces))
+
+    def _split(self, text: str) -> list[str]:
+        if not has_new_characters(text):
+            return split_words(text)
+        # Unicode tables differ in their newest characters, so the library itself splits these texts.
+        text = self._library.normalizer.normalize_str(text)
+        return [text[start:end] for _, (start, end) in self._library.pre_tokenizer.pre_tokenize_str(text)]
+
+    @cached_property
+    def _library(self) -> Tokenizer:
+        return Tokenizer.from_str(self.content)
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens joined by blanks, as a vocabulary without a decoder gives them."""
@@ -79,6 +97,14 @@ def text_encoder(content: str) -> TextEncoder:
     return TextEncoder(content)
 
 
+def _lists(rows: Iterator[array]) -> pa.ListArray:
+    ids, ends = array("i"), [0]
+    for row in rows:
+        ids.extend(row)
+        ends.append(len(ids))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, dtype=np.int32)))
+
+
 def encode_column(spark: SparkSession, text: Column, tokenizer: str) -> Column:
     """Token ids (array of int) of each whole text; a null or empty text has none.
 
@@ -91,15 +117,30 @@ def encode_column(spark: SparkSession, text: Column, tokenizer: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = text_encoder(content.value)
         for batch in batches:
-            ids, ends = array("i"), [0]
-            for one in encoder.encode(str_values(batch)):
-                ids.extend(one)
-                ends.append(len(ids))
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, dtype=np.int32)))
+            yield _lists(encoder.encode(str_values(batch)))
 
     return encode(text)
 
 
+def round_trip_column(spark: SparkSession, text: Column, tokenizer: str) -> Column:
+    """Struct of ``ids``, as :func:`encode_column` gives them, and ``decoded``, the text they decode to.
+
+    Both come from one pass, so a task needs one Python worker and one vocabulary.
+    """
+    content = spark.sparkContext.broadcast(read_vocabulary(tokenizer))
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = text_encoder(content.value)
+        for batch in batches:
+            ids = _lists(encoder.encode(str_values(batch)))
+            numbers, ends = ids.values.to_numpy(), ids.offsets.to_pylist()
+            decoded = pa.array([encoder.decode(numbers[i:j]) for i, j in zip(ends, ends[1:])], pa.string())
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return both(text)
+
+
 def decode_column(spark: SparkSession, ids: Column, tokenizer: str) -> Column:
     """The text of each array of token ids, special tokens included; null ids give the empty text."""
     content = spark.sparkContext.broadcast(read_vocabulary(tokenizer))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.alignment import align_column, weigh_links
-from ledgerloom.llm.bpe import decode_column, encode_column
+from ledgerloom.llm.bpe import round_trip_column
 from ledgerloom.llm.lexical_search import rank_documents
 from ledgerloom.llm.minhash import near_duplicate_sets
 from ledgerloom.llm.mixing import mix_sources
@@ -105,12 +105,12 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = Non
     """Token ids of each document, and the text they decode to, as digests."""
     path = tokenizer or tokenizer_file("word_bpe_49k.json")
     docs = read_table(spark, folder, "documents")
-    encoded = docs.select("doc_id", encode_column(spark, F.col("text"), path).alias("ids"))
-    return encoded.select(
+    encoded = docs.select("doc_id", round_trip_column(spark, F.col("text"), path).alias("found"))
+    return encoded.select("doc_id", "found.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         sha256_text(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        sha256_text(decode_column(spark, F.col("ids"), path)).alias("decoded_sha256"),
+        sha256_text(F.col("decoded")).alias("decoded_sha256"),
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerloom.llm.bpe import TextEncoder, decode_column, encode_column
+from ledgerloom.llm.bpe import TextEncoder, decode_column, encode_column, round_trip_column
 from ledgerloom.llm.token_counts import TextCounter, count_column, whole_tokens
 from ledgerloom.llm.vocabulary import read_vocabulary, tokenizer_file
 
@@ -35,6 +35,16 @@ def test_encoder_and_decoder_agree_with_the_library():
         assert encoder.decode(expected) == library.decode(expected, skip_special_tokens=False)
 
 
+def test_every_character_is_encoded_as_the_library_does():
+    """All code points, in groups and each after a letter, so that classes and lower case show."""
+    points = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f"a{character}! " for character in points[i : i + 64]) for i in range(0, len(points), 64)]
+    library, encoder = Tokenizer.from_file(WORDS), TextEncoder(read_vocabulary(WORDS))
+    expected = (one.ids for one in library.encode_batch(texts, add_special_tokens=False))
+    wrong = [ascii(text) for text, ids, known in zip(texts, encoder.encode(texts), expected) if list(ids) != known]
+    assert not wrong, wrong[:3]
+
+
 def test_counter_agrees_with_the_library():
     texts, library = random_texts(3000), Tokenizer.from_file(BYTES)
     content = read_vocabulary(BYTES)
@@ -58,6 +68,8 @@ def test_columns_accept_nulls_and_empty_tables(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     ids = docs.select(encode_column(spark, F.col("text"), WORDS).alias("ids"), count_column(spark, F.col("text"), BYTES).alias("n"))
     found = ids.select("ids", "n", decode_column(spark, F.col("ids"), WORDS).alias("back")).collect()
+    both = docs.select(round_trip_column(spark, F.col("text"), WORDS).alias("both")).select("both.*").collect()
+    assert [(row.ids, row.back) for row in found] == [tuple(row) for row in both]
     assert [(len(row.ids), row.n, row.back) for row in found] == [
         (0, 0, ""), (0, 0, ""), (2, 2, "hello</w> world</w>"), (2, 2, "hello</w> world</w>"),
     ][: len(rows)]
