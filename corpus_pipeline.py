@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.config import shared_checkpoint_dir
-from ledgerloom.llm.bpe import decode_column, encode_column
+from ledgerloom.llm.bpe import round_trip_column
 from ledgerloom.llm.mixing import mix_sources
 from ledgerloom.llm.quality_rules import judge, measure_documents, thresholds
 from ledgerloom.llm.secret_scan import redact
@@ -76,12 +76,9 @@ def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """Token ids of each document and the normalised text that they decode to."""
     prepare_session(spark)
     tokenizer = tokenizer_file("word_bpe_49k.json")
-    encoded = docs.select("doc_id", "lang", "source", encode_column(spark, F.col("text"), tokenizer).alias("token_ids"))
-    return encoded.select(
-        "*",
-        F.size("token_ids").alias("n_tokens"),
-        decode_column(spark, F.col("token_ids"), tokenizer).alias("decoded"),
-    )
+    found = docs.select("doc_id", "lang", "source", round_trip_column(spark, F.col("text"), tokenizer).alias("found"))
+    ids = F.col("found.ids")
+    return found.select("doc_id", "lang", "source", ids.alias("token_ids"), F.size(ids).alias("n_tokens"), "found.decoded")
 
 
 STAGES = [
