@@ -43,6 +43,18 @@ def test_one_document_of_each_group_stays_when_ids_repeat(spark, docs):
     )
 
 
+@pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES[:-1], ids=lambda value: value if isinstance(value, str) else "")
+def test_stages_return_extra_columns_unchanged(spark, docs, name, stage):
+    extra = ["quality", "quality_limits", "mix", "mix_plan", "_copy", "copy", "others", "print", "component"]
+    own = [f"concat(doc_id, '-{column}') as `{column}`" for column in extra]
+    kept = stage(spark, docs.selectExpr("*", *own), "")
+    assert kept.columns == [*docs.columns, *extra]
+    rows = kept.collect()
+    assert len(rows) > 20
+    for row in rows:
+        assert row[len(docs.columns) :] == tuple(None if row.doc_id is None else f"{row.doc_id}-{column}" for column in extra)
+
+
 def test_empty_documents_pass_all_stages(spark, docs):
     docs = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
