@@ -22,11 +22,27 @@ from ledgerloom.llm.text import prepare_session
 from ledgerloom.llm.vocabulary import tokenizer_file
 
 
+#: Columns that stages read.  All others are carried along untouched.
+READ_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns that no stage reads packed into one, so that their names can't clash."""
+    others = [name for name in docs.columns if name not in READ_COLUMNS]
+    read = [name for name in docs.columns if name in READ_COLUMNS]
+    return docs.select(*read, F.struct(*(docs[f"`{name}`"] for name in others)).alias("others")) if others else docs
+
+
+def bring_back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The original ``columns`` of documents from :func:`set_aside`."""
+    return docs.select(*(name if name in READ_COLUMNS else F.col("others")[name].alias(name) for name in columns))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
     prepare_session(spark)
-    measured = measure_documents(docs)
-    return judge(measured, thresholds(measured)).where("quality.kept").select(docs.columns)
+    measured = measure_documents(set_aside(docs))
+    return bring_back(judge(measured, thresholds(measured)).where("quality.kept"), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -67,9 +83,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated or left out so that every source meets its share of the words."""
     prepare_session(spark)
-    mixed = mix_sources(docs)
+    mixed = mix_sources(set_aside(docs))
     copies = F.explode(F.array_repeat(F.lit(0), F.col("mix.copies").cast("int")))
-    return mixed.withColumn("_copy", copies).select(docs.columns)
+    return bring_back(mixed.withColumn("copy", copies), docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
