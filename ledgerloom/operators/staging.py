@@ -10,14 +10,14 @@ company filters into the scans.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.keys import surrogate_key
-from ledgerloom.operators.versions import latest_version
+from ledgerloom.functions.keys import NULL_KEY_PART, surrogate_key
+from ledgerloom.operators.versions import NATURAL_KEY, latest_version
 
 _SAME = None  # marks a column that keeps its raw name
 
@@ -30,28 +30,14 @@ class StagingSpec:
     key: str
     id_name: str
     columns: tuple[tuple[str, str | None], ...]  # (raw name, staged name or _SAME) after id, source_company
-    keep: Callable[[], Column] | None = None  # row filter on raw columns, applied after versioning
+    keep: str = "true"  # SQL condition on raw columns, applied after versioning; NULL drops the row
 
     def output_columns(self) -> list[str]:
         return [self.key, self.id_name, "source_company"] + [t or s for s, t in self.columns]
 
 
-def _eq(column: str, value: str) -> Callable[[], Column]:
-    return lambda: F.col(column) == value
-
-
-def _ne(column: str, value: str) -> Callable[[], Column]:
-    # NULL compares as unknown and is dropped, like the plain SQL inequality.
-    return lambda: F.col(column) != value
-
-
-def _true(column: str) -> Callable[[], Column]:
-    return lambda: F.col(column)
-
-
-def _not_true(column: str) -> Callable[[], Column]:
-    # false or NULL is kept
-    return lambda: ~F.coalesce(F.col(column), F.lit(False))
+#: False or NULL is kept.
+_NOT_DEPRECATED = "NOT coalesce(deprecated, false)"
 
 
 STAGING: dict[str, StagingSpec] = {
@@ -74,7 +60,7 @@ STAGING: dict[str, StagingSpec] = {
             ("create_date", "created_at"),
             ("write_date", "updated_at"),
         ),
-        _not_true("deprecated"),
+        _NOT_DEPRECATED,
     ),
     "stg_account_move": StagingSpec(
         "account_move",
@@ -109,7 +95,7 @@ STAGING: dict[str, StagingSpec] = {
             ("payment_state", _SAME),
             ("to_check", "needs_review"),
         ),
-        _eq("state", "posted"),
+        "state = 'posted'",
     ),
     "stg_account_move_line": StagingSpec(
         "account_move_line",
@@ -154,7 +140,7 @@ STAGING: dict[str, StagingSpec] = {
             ("display_type", _SAME),
             ("blocked", "is_blocked"),
         ),
-        _eq("parent_state", "posted"),
+        "parent_state = 'posted'",
     ),
     "stg_sale_order": StagingSpec(
         "sale_order",
@@ -185,7 +171,7 @@ STAGING: dict[str, StagingSpec] = {
             ("client_order_ref", "customer_reference"),
             ("analytic_account_id", _SAME),
         ),
-        _ne("state", "cancel"),
+        "state != 'cancel'",
     ),
     "stg_sale_order_line": StagingSpec(
         "sale_order_line",
@@ -237,7 +223,7 @@ STAGING: dict[str, StagingSpec] = {
             ("group_id", "procurement_group_id"),
             ("company_id", _SAME),
         ),
-        _ne("state", "cancel"),
+        "state != 'cancel'",
     ),
     "stg_res_partner": StagingSpec(
         "res_partner",
@@ -267,7 +253,7 @@ STAGING: dict[str, StagingSpec] = {
             ("create_date", "created_at"),
             ("write_date", "updated_at"),
         ),
-        _true("active"),
+        "active",
     ),
     "stg_product_product": StagingSpec(
         "product_product",
@@ -281,7 +267,7 @@ STAGING: dict[str, StagingSpec] = {
             ("create_date", "created_at"),
             ("write_date", "updated_at"),
         ),
-        _true("active"),
+        "active",
     ),
     "stg_res_company": StagingSpec(
         "res_company",
@@ -301,10 +287,7 @@ STAGING: dict[str, StagingSpec] = {
 
 def stage(raw: DataFrame, spec: StagingSpec) -> DataFrame:
     """Latest version per ``(source_company, id)``, filtered, keyed and renamed."""
-    current = latest_version(raw)
-    if spec.keep is not None:
-        current = current.where(spec.keep())
-    return current.select(
+    return latest_version(raw).where(spec.keep).select(
         surrogate_key("source_company", "id").alias(spec.key),
         F.col("id").alias(spec.id_name),
         F.col("source_company"),
@@ -312,6 +295,20 @@ def stage(raw: DataFrame, spec: StagingSpec) -> DataFrame:
     )
 
 
+def view_sql(spec: StagingSpec, source: str) -> str:
+    """The query of a permanent view that stages ``source``, a relation with the raw columns.
+
+    States what :func:`stage` computes as text, because a stored view can't hold a DataFrame.
+    """
+    parts = ", ".join(f"coalesce(CAST(`{part}` AS STRING), '{NULL_KEY_PART}')" for part in NATURAL_KEY)
+    columns = "".join(f", `{raw}` AS `{name or raw}`" for raw, name in spec.columns)
+    return (
+        f"SELECT md5(concat_ws('-', {parts})) AS `{spec.key}`, id AS `{spec.id_name}`, source_company{columns} "
+        f"FROM (SELECT *, row_number() OVER (PARTITION BY {', '.join(NATURAL_KEY)} ORDER BY write_date DESC NULLS LAST) "
+        f"AS version_rank FROM {source}) WHERE version_rank = 1 AND ({spec.keep})"
+    )
+
+
 def staged(name: str, extracts: Mapping[str, DataFrame]) -> DataFrame:
     """Build the staged table ``name`` (e.g. ``stg_sale_order``) from raw extracts."""
     spec = STAGING[name]

@@ -50,6 +50,15 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def publish_stored_view(spark: SparkSession, query: str, name: str, database: str, comment: str = "") -> DataFrame:
+    """Store ``query`` as the view ``database.name``, which every session can read."""
+    _check_name(name)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_check_name(database)}")
+    described = comment.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} COMMENT '{described}' AS {query}")
+    return spark.table(f"{database}.{name}")
+
+
 def publish_table(
     spark: SparkSession,
     df: DataFrame,

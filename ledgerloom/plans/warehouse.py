@@ -79,7 +79,7 @@ class Warehouse:
         config: WarehouseConfig = DEFAULT_CONFIG,
         loaded_at: Column | None = None,
     ) -> None:
-        self.extracts = dict(extracts)
+        self.extracts = extracts
         self.config = config
         self.loaded_at = fixed_build_time() if loaded_at is None else loaded_at
         self._staged: dict[str, DataFrame] = {}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -46,16 +46,30 @@ def file_schemas(df: DataFrame) -> list[T.StructType]:
 
     Spark takes the schema of one file for all and fills in NULL elsewhere, so
     a column missing from another file goes unnoticed.  Only footers are read,
-    several at a time; columns that no file holds come from the folder names.
+    several at a time and without a Spark job for each; Spark then reads one
+    file of every kind.  Columns that no file holds come from the folder names.
     """
     files = df.inputFiles()
     if len(files) < 2:
         return [df.schema]
+    spark = df.sparkSession
+    parquet, hadoop = spark._jvm.org.apache.parquet.hadoop, spark._jvm.org.apache.hadoop
+    settings = spark._jsc.hadoopConfiguration()
+
+    def written_schema(file: str) -> str:
+        place = hadoop.fs.Path(spark._jvm.java.net.URI(file))
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(place, settings))
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
     with ThreadPoolExecutor(16) as pool:
-        found = list(pool.map(lambda file: df.sparkSession.read.parquet(file).schema, files))
+        kinds = dict(zip(pool.map(written_schema, files), files))
+    found = [spark.read.parquet(file).schema for file in kinds.values()]
     stored = {name for schema in found for name in schema.names}
     folders = [field for field in df.schema if field.name not in stored]
-    return [T.StructType([*schema, *folders]) for schema in {schema.json(): schema for schema in found}.values()]
+    return [T.StructType([*schema, *folders]) for schema in found]
 
 
 def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -77,11 +91,30 @@ def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
     return conform(raw, declared, table)
 
 
-def load_extracts(
-    spark: SparkSession, source_dir: str, tables: Iterable[str] = SOURCE_TABLES
-) -> dict[str, DataFrame]:
-    """Read every extract under ``source_dir`` (one ``<table>.parquet`` each)."""
-    return {t: read_extract(spark, extract_path(source_dir, t), t) for t in tables}
+class Extracts(Mapping[str, DataFrame]):
+    """The extracts of a landing folder by table name, each opened when it is first asked for."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, tables: Iterable[str]) -> None:
+        self._spark, self._source_dir, self._tables = spark, source_dir, tuple(tables)
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in self._tables:
+            raise KeyError(table)
+        if table not in self._opened:
+            self._opened[table] = read_extract(self._spark, extract_path(self._source_dir, table), table)
+        return self._opened[table]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
+    def __len__(self) -> int:
+        return len(self._tables)
+
+
+def load_extracts(spark: SparkSession, source_dir: str, tables: Iterable[str] = SOURCE_TABLES) -> Mapping[str, DataFrame]:
+    """The extracts under ``source_dir`` (one ``<table>.parquet`` each); only tables that are used are opened."""
+    return Extracts(spark, source_dir, tables)
 
 
 def consolidate(frames: Mapping[str, DataFrame], table: str) -> DataFrame:

@@ -213,3 +213,21 @@ def test_a_hot_key_is_spread_over_several_join_tasks(spark):
             spark.conf.unset(key)
     assert len(rows) == 100_000 and all(row.name for row in rows)
     assert len({row.task for row in rows if row.id == 7}) > 1
+
+
+def test_opening_many_files_starts_few_jobs(spark, small_dir, tmp_path):
+    from ledgerloom.sources.extracts import read_extract
+
+    folder = str(tmp_path / "res_partner.parquet")
+    spark.read.parquet(f"{small_dir}/res_partner.parquet").repartition(60).write.parquet(folder)
+    spark.sparkContext.setJobGroup("open", "open an extract")
+    opened = read_extract(spark, folder, "res_partner")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("open")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(opened.inputFiles()) > 16 and len(jobs) <= 3
+
+
+def test_only_tables_that_a_mart_needs_are_opened(spark, small_dir, tmp_path):
+    spark.read.parquet(f"{small_dir}/account_account.parquet").write.parquet(str(tmp_path / "account_account.parquet"))
+    alone = Warehouse(load_extracts(spark, str(tmp_path)))
+    assert alone.dim_account.count() == Warehouse(load_extracts(spark, small_dir)).dim_account.count()
