@@ -24,7 +24,7 @@ from ledgerloom.llm.text import str_values
 from ledgerloom.llm.vocabulary import WordPattern, is_latin, parse_vocabulary, read_vocabulary, text_chunks
 
 #: Merged words that a Python worker remembers before it starts afresh.
-MEMO_WORDS = 250_000
+MEMO_WORDS = 150_000
 
 _WORDS = WordPattern("'s|'t|'re|'ve|'m|'ll|'d|[{L}]+|[{N}]|[^{S}{L}{N}]+")
 
@@ -137,6 +137,8 @@ def round_trip_column(spark: SparkSession, text: Column, tokenizer: str) -> Colu
             numbers, ends = ids.values.to_numpy(), ids.offsets.to_pylist()
             decoded = pa.array([encoder.decode(numbers[i:j]) for i, j in zip(ends, ends[1:])], pa.string())
             yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+        # An idle worker should not hold on to the words of its last partition.
+        encoder.known.clear()
 
     return both(text)
 
