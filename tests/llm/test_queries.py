@@ -18,6 +18,8 @@ DOCUMENT_QUERIES = [
     queries.token_lengths,
     queries.quality_verdicts,
     queries.near_duplicates,
+    queries.similar_documents,
+    queries.token_alignment,
 ]
 
 
