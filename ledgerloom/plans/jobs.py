@@ -254,9 +254,13 @@ def published_month_end_close(spark: SparkSession, database: str = "marts") -> D
     return closing.month_end_close_report(marts.fct_general_ledger, marts.fct_trial_balance)
 
 
-def source_history_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Add the extracts' record versions to the stored history of this landing folder."""
-    series = hashlib.md5(source_dir.rstrip("/").encode()).hexdigest()[:8]
+def source_history_snapshot(spark: SparkSession, source_dir: str, series: str | None = None) -> DataFrame:
+    """Add the extracts' record versions to a stored history.
+
+    ``series`` names the history, so that extracts landed in a new folder can
+    continue an earlier one.  Without it every landing folder has its own.
+    """
+    series = series or hashlib.md5(source_dir.rstrip("/").encode()).hexdigest()[:8]
     return snapshot_history(spark, load_extracts(spark, source_dir), series)
 
 

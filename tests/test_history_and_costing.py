@@ -1,8 +1,11 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from ledgerloom.operators import costing
 from ledgerloom.plans import jobs
 from ledgerloom.plans.history import snapshot_history
+from ledgerloom.sources.extracts import load_extracts
 
 from .builders import extract
 from .oracle import assert_same_rows
@@ -24,6 +27,18 @@ def test_later_extracts_close_the_versions_they_replace(spark):
     ]
 
 
+def test_a_history_continues_with_extracts_in_another_folder(spark, small_dir, tmp_path):
+    for table, rows in load_extracts(spark, small_dir).items():
+        later = rows.where("id = 1 and source_company = 'lumen'").limit(int(table == "res_company"))
+        later.withColumn("write_date", F.lit(dt.datetime(2030, 1, 1))).write.parquet(str(tmp_path / f"{table}.parquet"))
+    first = jobs.source_history_snapshot(spark, small_dir, series="shared").collect()
+    both = jobs.source_history_snapshot(spark, str(tmp_path), series="shared").collect()
+    assert len(both) == len(first) + 1
+    mine = [row for row in both if (row.table_name, row.source_company, row.id) == ("res_company", "lumen", 1)]
+    assert [row.is_current for row in sorted(mine, key=lambda row: row.version)] == [False] * (len(mine) - 1) + [True]
+    assert max(row.valid_from for row in mine) == dt.datetime(2030, 1, 1)
+
+
 def test_costs_do_not_depend_on_how_moves_are_cut_into_blocks(spark, small_dir, monkeypatch):
     monkeypatch.setattr(costing, "BLOCK_MOVES", 3)
     assert_same_rows(jobs.fifo_stock_costing(spark, small_dir), small_dir, "fifo_stock_costing")
