@@ -1,7 +1,9 @@
 """Quality rules with thresholds that adapt to each language and source.
 
-Mergeable quantile sketches (KLL) of every measure are built per language and
-source and merged into one per language.  A document is rejected when a measure
+A sketch counts the documents whose measure rounds to each step of a fixed
+logarithmic scale.  Sketches merge by adding counts, so they don't depend on the order
+of rows and reruns agree.  There is one per measure, language and source, and they are
+merged into one per language.  A document is rejected when a measure
 lies far above the usual spread of its own source and of its language: neither a
 source with a style of its own nor a rare source is held to someone else's rule.
 
@@ -13,12 +15,13 @@ ceiling.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.text import utf8_values
@@ -32,6 +35,9 @@ MAX_REPEAT_PERCENT = 30
 #: The usual spread of a measure lies between these quantiles.
 SPREAD = (0.05, 0.25)
 
+#: Steps of a sketch's scale: quantiles are at most this share too high.
+PRECISION = 0.01
+
 
 class Rule(NamedTuple):
     """How far above the lower quartile of its group a measure may lie."""
@@ -130,17 +136,27 @@ def _base_failed() -> Column:
     return (counts.n_words < MIN_WORDS) | (100 * counts.n_repeat_words > MAX_REPEAT_PERCENT * counts.n_words)
 
 
+def _step(share: Column) -> Column:
+    """The end of the scale's step that holds a measure; zero has a step of its own."""
+    width = math.log1p(PRECISION)
+    return F.when(share > 0, F.exp(F.ceil(F.log(share) / width) * width)).otherwise(0.0)
+
+
+def _spread(sketches: DataFrame, groups: list[str], low: str, high: str) -> DataFrame:
+    """The quantiles :data:`SPREAD` of each group, from the merged sketches of its parts."""
+    steps = sketches.groupBy(*groups, "step").agg(F.sum("times").alias("times"))
+    whole = Window.partitionBy(*groups)
+    rank = F.sum("times").over(whole.orderBy("step")) / F.sum("times").over(whole)
+    ranked = steps.withColumn("rank", rank)
+    quantiles = zip((low, high), SPREAD)
+    return ranked.groupBy(*groups).agg(*(F.min(F.when(F.col("rank") >= at, F.col("step"))).alias(name) for name, at in quantiles))
+
+
 def _limit(name: str, rule: Rule) -> Column:
-    """Upper limit of a measure from the sketches of its source and of its language."""
-    quantile = lambda sketch, rank: F.kll_sketch_get_quantile_double(sketch, F.lit(rank))
-    fences = []
-    for sketch in (name, f"all_{name}"):
-        low, high = (quantile(sketch, rank) for rank in SPREAD)
-        fences.append(high + F.greatest(rule.fence * (high - low), F.lit(rule.least)))
-    ceiling = F.lit(rule.most)
-    if name == "word_length":
-        ceiling = ceiling * quantile(f"all_{name}", SPREAD[1])
-    return F.least(F.greatest(*fences), ceiling)
+    """Upper limit of a measure from the spread in its source and in its language."""
+    fence = lambda low, high: F.col(high) + F.greatest(rule.fence * (F.col(high) - F.col(low)), F.lit(rule.least))
+    ceiling = F.lit(rule.most) * (F.col("all_high") if name == "word_length" else 1)
+    return F.least(F.greatest(fence("low", "high"), fence("all_low", "all_high")), ceiling)
 
 
 def measure_documents(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -154,21 +170,21 @@ def measure_documents(docs: DataFrame, text: str = "text") -> DataFrame:
 def thresholds(measured: DataFrame, language: str = "lang", source: str = "source") -> DataFrame:
     """Upper limit of each measure per language and source, as a struct ``quality_limits``.
 
-    One sketch per group is built before the shuffle and merged after it; the
-    sketches of a language are the merged sketches of its sources.  Documents that
-    fail the base rule are rejected anyway and do not count; a group without any
-    other document has no limits.
+    Documents that fail the base rule are rejected anyway and do not count; a group
+    without any other document has no limits.
     """
-    shares = _shares("quality")
-    groups = measured.where(~_base_failed()).groupBy(F.col(language).alias("language"), F.col(source).alias("source")).agg(
-        *(F.kll_sketch_agg_double(share).alias(name) for name, share in shares.items())
+    shares = F.explode(F.create_map(*(part for name, share in _shares("quality").items() for part in (F.lit(name), share))))
+    judged = measured.where(~_base_failed()).select(
+        F.col(language).alias("language"), F.col(source).alias("source"), shares.alias("measure", "share")
     )
-    whole = groups.groupBy(F.col("language").alias("whole")).agg(
-        *(F.kll_merge_agg_double(name).alias(f"all_{name}") for name in shares)
+    sketches = judged.groupBy("language", "source", "measure", _step(F.col("share")).alias("step")).agg(F.count(F.lit(1)).alias("times"))
+    own = _spread(sketches, ["language", "source", "measure"], "low", "high")
+    whole = _spread(sketches, ["language", "measure"], "all_low", "all_high").select(
+        F.col("language").alias("whole"), F.col("measure").alias("of"), "all_low", "all_high"
     )
-    limits = [_limit(name, rule).alias(name) for name, rule in MEASURES.items()]
-    both = groups.join(whole, F.col("language").eqNullSafe(F.col("whole")))
-    return both.select(F.struct("language", "source", *limits).alias("quality_limits"))
+    both = own.join(whole, F.col("language").eqNullSafe(F.col("whole")) & (F.col("measure") == F.col("of")))
+    limits = (F.max(F.when(F.col("measure") == name, _limit(name, rule))).alias(name) for name, rule in MEASURES.items())
+    return both.groupBy("language", "source").agg(*limits).select(F.struct("language", "source", *MEASURES).alias("quality_limits"))
 
 
 def judge(measured: DataFrame, limits: DataFrame, language: str = "lang", source: str = "source") -> DataFrame:

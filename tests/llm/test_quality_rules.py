@@ -1,10 +1,11 @@
+import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
-from ledgerloom.llm.quality_rules import judge, measure_documents, measure_text, thresholds
+from ledgerloom.llm.quality_rules import MEASURES, PRECISION, judge, measure_documents, measure_text, thresholds
 
 
 def slow_measure(text):
@@ -89,3 +90,50 @@ def test_usual_word_lengths_decide_which_are_too_long(spark):
     measured = measure_documents(docs)
     rejected = judge(measured, thresholds(measured)).where("not quality.kept").collect()
     assert [row.doc_id for row in rejected] == [0]
+
+
+def slow_verdicts(rows):
+    """Whether each (text, language, source) is kept, with exact quantiles and no sketches."""
+    measures, groups = [], defaultdict(list)
+    for text, language, source in rows:
+        words, chars, symbols, lines, repeats, repeated = slow_measure(text)
+        failed = words < 20 or 100 * repeated > 30 * words
+        shares = (symbols / max(chars, 1), repeats / max(lines, 1), chars / max(words, 1))
+        measures.append(None if failed else shares)
+        if not failed:
+            groups[language, source].append(shares)
+            groups[language,].append(shares)
+    quantile = lambda values, at: sorted(values)[max(0, math.ceil(at * len(values)) - 1)]
+    for (_, language, source), shares in zip(rows, measures):
+        margins = []
+        for i, (name, rule) in enumerate(MEASURES.items() if shares else ()):
+            fences = []
+            for group in ((language, source), (language,)):
+                low, high = (quantile([other[i] for other in groups[group]], at) for at in (0.05, 0.25))
+                fences.append(high + max(rule.fence * (high - low), rule.least))
+            limit = min(max(fences), rule.most * (high if name == "word_length" else 1))
+            margins.append(limit - shares[i])
+        yield bool(shares) and min(margins) >= 0, min(map(abs, margins), default=1)
+
+
+def test_verdicts_agree_with_exact_quantiles_and_between_runs(spark):
+    draw = random.Random(12)
+    rows = []
+    for i in range(600):
+        sizes = draw.choice([(3, 4, 5), (4, 5, 6), (4, 5, 6), (9, 14)])
+        words = ["".join(draw.choices("abcdefgh", k=draw.choice(sizes))) for _ in range(draw.choice((10, 60, 90)))]
+        # Invented noise: symbols after some words, and one line over and over.
+        words = [word + "#" * (draw.random() < draw.choice((0, 0, 0.1, 0.9))) for word in words]
+        rows.append((" ".join(words) + "\nsame line" * draw.choice((0, 0, 1, 6)), draw.choice(["en", "de", None]), draw.choice(["a", "b", None])))
+    found = []
+    for parts in (1, 7):
+        docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string, source string")
+        measured = measure_documents(docs.repartition(parts))
+        limits = thresholds(measured)
+        found.append((sorted(map(repr, limits.collect())), {row.doc_id: row.quality.kept for row in judge(measured, limits).collect()}))
+    assert found[0] == found[1]
+    kept = found[0][1]
+    assert 100 < sum(kept.values()) < 500
+    # Sketches round up by one percent, which the fence multiplies; nearer to a limit either verdict is right.
+    for i, (expected, margin) in enumerate(slow_verdicts(rows)):
+        assert kept[i] == expected or margin < 20 * PRECISION * 5, (i, margin)
