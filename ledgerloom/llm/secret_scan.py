@@ -1,14 +1,14 @@
 """Secrets in whole texts: known formats, then strings that do not compress.
 
 Three patterns find assignments, access keys and long hexadecimal strings.  After
-that, every other long string that follows a sensitive word is measured by how
-many bytes it adds to a compressed stream that already knows the text around it
-and common identifiers.  Names and repeated strings add little; a random key
-cannot be compressed and is reported.
-
-A string without digits may also be a long word or name that the compressor has
-not seen.  It is reported only when its letters follow each other unlike those of
-words, so a passphrase made of ordinary words is not found.
+that, every other string that follows a sensitive word and would be as hard to guess
+as 16 digits is measured by how many bytes it adds to a compressed stream that already
+knows the text around it, common words and identifiers.  Names and repeated strings
+add little; a random key cannot be compressed and is reported.
+
+Letters may also be a word or name that the compressor has not seen.  They are
+reported only when they follow each other unlike those of words, also where a few
+digits stand between them, so a passphrase made of ordinary words is not found.
 """
 
 from __future__ import annotations
@@ -49,21 +49,26 @@ IDENTIFIERS = (
 _SENSITIVE = re.compile(rb"(?i)auth|bearer|credential|private|passphrase|pwd|signature|session|salt|key|secret|token|pass")
 _SENSITIVE_WORDS = (b"auth", b"bearer", b"credential", b"private", b"pass", b"pwd", b"signature", b"session", b"salt",
                     b"key", b"secret", b"token")
-_CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{16,}")
+_CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{9,}")
 REACH = 60
 AROUND = 400
 
+#: Least bits of a random string of the same length and kinds of characters: 16 digits have 53.
+LEAST_BITS = 53
+
 #: Least size after compression, as a share of what a random string of that length keeps.
 NOVELTY = 0.85
 
 #: Bytes that the compressor's table of letter frequencies takes in a long string.
 _TABLE_BYTES = 30
 
-#: Bits that a letter of a string without digits takes at least, given the letter before it.  Words and
+#: Bits that a letter of a name takes at least, given the letter before it.  Words and
 #: names take about 4, random letters 6 to 7; of random strings of 16 letters one in a thousand takes less.
 LETTER_BITS = 4.7
 
 _DIGIT = re.compile(rb"[0-9]")
+_DIGITS = b"0123456789"
+_KNOWN_TEXT = COMMON_WORDS.encode() + IDENTIFIERS
 _NO_LETTERS = re.compile(rb"[^a-z]+")
 
 _ASSIGN = re.compile(
@@ -87,16 +92,25 @@ def known_formats(text: bytes, lower: bytes) -> list[tuple[int, int, int]]:
     return found
 
 
+def bits_per_character(string: bytes) -> float:
+    """Bits that a character takes in a random string of the same kinds of characters."""
+    kinds = ((26, bytes.upper), (26, bytes.lower))
+    letters = sum(size for size, changed in kinds if changed(string) != string)
+    return math.log2((10 if _DIGIT.search(string) or not letters else 0) + letters)
+
+
 def random_share(string: bytes) -> float:
     """Share of its bytes that a random string of the same length and kinds of characters keeps.
 
     A short string is stored as it is.  In a long one each letter takes only the
     bits that tell it from the rest of its alphabet.
     """
-    kinds = ((26, bytes.upper), (26, bytes.lower))
-    letters = sum(size for size, changed in kinds if changed(string) != string)
-    digits = 10 if _DIGIT.search(string) or not letters else 0
-    return min(1.0, math.log2(digits + letters) / 8 + _TABLE_BYTES / len(string))
+    return min(1.0, bits_per_character(string) / 8 + _TABLE_BYTES / len(string))
+
+
+def hard_to_guess(string: bytes) -> bool:
+    """Whether a random string like this one has at least ``LEAST_BITS`` bits."""
+    return len(string) * bits_per_character(string) >= LEAST_BITS
 
 
 def novelty(text: bytes, start: int, end: int) -> float:
@@ -106,7 +120,7 @@ def novelty(text: bytes, start: int, end: int) -> float:
     """
     string = text[start:end]
     around = (text[max(0, start - AROUND) : start] + b" " + text[end : end + AROUND]).replace(string, b"")
-    dictionary = zstandard.ZstdCompressionDict(IDENTIFIERS + around, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = zstandard.ZstdCompressionDict(_KNOWN_TEXT + around, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     packer = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False, write_checksum=False)
     added = len(packer.compress(string)) - len(packer.compress(b""))
     return added / (len(string) * random_share(string))
@@ -120,7 +134,7 @@ def _letter_codes(string: bytes) -> np.ndarray:
 
 def _pair_bits() -> np.ndarray:
     """Bits that each letter takes after each other one in common words and identifiers."""
-    codes = _letter_codes(COMMON_WORDS.encode() + IDENTIFIERS)
+    codes = _letter_codes(_KNOWN_TEXT)
     pairs = np.full((27, 27), 0.3)
     np.add.at(pairs, (codes[:-1], codes[1:]), 1)
     return -np.log2(pairs / pairs.sum(axis=1, keepdims=True))
@@ -135,6 +149,14 @@ def reads_like_words(string: bytes) -> bool:
     return len(codes) < 2 or float(_PAIR_BITS[codes[:-1], codes[1:]].mean()) < LETTER_BITS
 
 
+def is_name(string: bytes) -> bool:
+    """Whether a string reads like words, with digits in at most a quarter of it or as a short number at its end."""
+    name = string.rstrip(_DIGITS)
+    if hard_to_guess(string[len(name) :] or b"0"):
+        return False
+    return bool(name) and 4 * len(_DIGIT.findall(name)) <= len(name) and reads_like_words(name)
+
+
 def novel_strings(text: bytes, lower: bytes, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Strings near a sensitive word that neither a known format nor a dictionary explains."""
     if not any(word in lower for word in _SENSITIVE_WORDS):
@@ -151,7 +173,7 @@ def novel_strings(text: bytes, lower: bytes, known: list[tuple[int, int, int]])
             done = end = _CANDIDATE.match(text, start).end()
             string, before = text[start:end], bisect_left(begins, end)
             explained = before > 0 and reach[before - 1] > start
-            if explained or string.isdigit() or (not _DIGIT.search(string) and reads_like_words(string)):
+            if explained or not hard_to_guess(string) or is_name(string):
                 continue
             if novelty(text, start, end) >= NOVELTY:
                 found.append((start, end, 3))

@@ -82,3 +82,20 @@ def test_long_words_and_names_without_digits_are_not_reported():
     )
     for name in names.split():
         assert scan_text(f"bearer {name} end".encode()) == [], name
+
+
+def test_short_secrets_and_numbers_are_found():
+    draw = random.Random(9)
+    kinds = ((string.digits, 16), (string.digits, 24), (string.ascii_letters + string.digits, 10), (string.ascii_letters + string.digits, 15),
+             (string.ascii_lowercase + string.digits, 12), (string.ascii_lowercase, 13))
+    for letters, length in kinds:
+        found = 0
+        for _ in range(500):
+            secret = "".join(draw.choices(letters, k=length))
+            found += scan_text(f"passphrase {secret} end".encode()) == [(11, 11 + length, 3)]
+        assert found >= 0.95 * 500, (letters, length, found)
+
+
+def test_short_numbers_and_numbered_names_are_not_reported():
+    for name in "2024-01-31 20240131 1234567890 0000000000000000000000 customer2024 getSession2 connection_timeout_30 version2".split():
+        assert scan_text(f"session {name} end".encode()) == [], name
