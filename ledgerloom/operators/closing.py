@@ -161,3 +161,43 @@ def open_item_matching(journal_lines: DataFrame, payment_lines: DataFrame) -> Da
         F.col("amount").cast("decimal(18,2)").alias("amount"),
         F.datediff("credit_date", "debit_date").alias("days_apart"),
     )
+
+
+def year_end_closing(ledger: DataFrame) -> DataFrame:
+    """Closing of every company's fiscal years, with one row per account and one for retained earnings.
+
+    Balances are debit minus credit.  Balance sheet accounts carry theirs into
+    each later year in which the company posts.  All other accounts, unknown ones
+    included, are closed into retained earnings, so closing entries add up to zero.
+    """
+    years = ledger.select("source_company", "fiscal_year").distinct()
+    carried = F.coalesce(F.col("statement_type") == "Balance Sheet", F.lit(False)).alias("carried")
+    moved = ledger.groupBy("source_company", "fiscal_year", "account_id", carried).agg(
+        F.sum(F.col("debit") - F.col("credit")).cast("decimal(38,2)").alias("movement")
+    ).select("source_company", "fiscal_year", "account_id", "carried", "movement")
+    none = F.lit(0).cast("decimal(38,2)")
+    earlier = lambda *keys: Window.partitionBy(*keys).orderBy("fiscal_year").rowsBetween(Window.unboundedPreceding, -1)
+
+    # A row of zero for every year from an account's first one on keeps its balance alive.
+    first = moved.where("carried").groupBy("source_company", "account_id").agg(F.min("fiscal_year").alias("first_year"))
+    idle = first.join(years, "source_company").where("fiscal_year >= first_year").select("source_company", "fiscal_year", "account_id", none.alias("movement"))
+    balances = (
+        moved.where("carried").drop("carried").unionByName(idle)
+        .groupBy("source_company", "fiscal_year", "account_id").agg(F.sum("movement").cast("decimal(38,2)").alias("movement"))
+        .withColumn("opening_balance", F.sum("movement").over(earlier("source_company", "account_id")))
+        .withColumns({"row_type": F.lit("balance sheet"), "closing_entry": none})
+    )
+    results = moved.where("not carried").drop("carried")
+    closed = results.withColumns({"row_type": F.lit("income statement"), "opening_balance": none, "closing_entry": -F.col("movement")})
+    retained = (
+        results.select("source_company", "fiscal_year", "movement").unionByName(years.withColumn("movement", none))
+        .groupBy("source_company", "fiscal_year").agg(F.sum("movement").cast("decimal(38,2)").alias("closing_entry"))
+        .withColumn("opening_balance", F.sum("closing_entry").over(earlier("source_company")))
+        .withColumns({"row_type": F.lit("retained earnings"), "account_id": F.lit(None).cast("bigint"), "movement": none})
+    )
+    amounts = {name: F.coalesce(name, none).cast("decimal(38,2)") for name in ("opening_balance", "movement", "closing_entry")}
+    return (
+        balances.unionByName(closed).unionByName(retained)
+        .select("source_company", F.col("fiscal_year").cast("int"), "row_type", "account_id", *(value.alias(name) for name, value in amounts.items()))
+        .withColumn("closing_balance", F.expr("opening_balance + movement + closing_entry").cast("decimal(38,2)"))
+    )

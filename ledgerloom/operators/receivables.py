@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -162,6 +163,45 @@ def unmatched_invoice_origins(moves: DataFrame, raw_orders: DataFrame) -> DataFr
     )
 
 
+def invoice_order_allocation(moves: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each posted customer invoice shared among the orders that its origin names, separated by commas.
+
+    Shares are in proportion to the orders' totals (equal if none is positive)
+    and cut to whole cents; the cents left over go to the orders that lost most
+    by the cut, then to the smaller order id.  So the shares add up to the invoice.
+    """
+    cents = lambda amount: (F.coalesce(amount, F.lit(0)) * 100).cast("decimal(18,0)")
+    named = F.array_distinct(F.transform(F.split("invoice_origin", ","), lambda part: F.trim(part)))
+    invoices = moves.where(F.col("move_type") == "out_invoice").select(
+        "source_company", "move_id", "move_name", F.col("amount_total").alias("invoice_total"), F.explode(named).alias("order_number")
+    )
+    weighed = orders.select(
+        "source_company", "sale_order_id", "order_number", F.greatest(cents(F.col("amount_total")), F.lit(0)).cast("decimal(18,0)").alias("weight")
+    )
+    invoice = Window.partitionBy("source_company", "move_id")
+    total = F.sum("weight").over(invoice)
+    shared = (
+        invoices.join(weighed, ["source_company", "order_number"])
+        .withColumn("amount", cents(F.col("invoice_total")))
+        .withColumn("whole", F.when(total > 0, total).otherwise(F.count(F.lit(1)).over(invoice)))
+        .withColumn("weight", F.when(total > 0, F.col("weight")).otherwise(1))
+        .withColumn("share", F.expr("(amount * weight) div whole"))
+        .withColumn("lost", F.abs(F.expr("(amount * weight) % whole")))
+    )
+    place = F.row_number().over(invoice.orderBy(F.col("lost").desc(), "sale_order_id"))
+    left_over = F.col("amount") - F.sum("share").over(invoice)
+    extra = F.when(place <= F.abs(left_over), F.signum(left_over)).otherwise(0).cast("bigint")
+    return shared.withColumn("cents", F.col("share") + extra).select(
+        "source_company",
+        "move_id",
+        "move_name",
+        "sale_order_id",
+        "order_number",
+        "invoice_total",
+        (F.col("cents").cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast("decimal(18,2)").alias("allocated_amount"),
+    )
+
+
 def dso_monthly(ledger: DataFrame) -> DataFrame:
     """Days sales outstanding per company and month.
 

@@ -332,6 +332,10 @@ def intercompany_elimination(spark: SparkSession, source_dir: str) -> DataFrame:
     return closing.intercompany_elimination(w.fct_general_ledger, w.extracts["res_company"])
 
 
+def year_end_closing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return closing.year_end_closing(_warehouse(spark, source_dir).fct_general_ledger)
+
+
 def liquidity_forecast_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expected cash by week as of 2024-12-31."""
     w = _warehouse(spark, source_dir)
@@ -366,6 +370,11 @@ def unmatched_invoice_origins(spark: SparkSession, source_dir: str) -> DataFrame
     return receivables.unmatched_invoice_origins(w.staged("stg_account_move"), w.extracts["sale_order"])
 
 
+def invoice_order_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return receivables.invoice_order_allocation(w.staged("stg_account_move"), w.staged("stg_sale_order"))
+
+
 def open_item_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = load_extracts(spark, source_dir, ("account_move_line", "open_payment_line"))
     return closing.open_item_matching(tables["account_move_line"], tables["open_payment_line"])
@@ -394,6 +403,15 @@ def fifo_stock_costing(spark: SparkSession, source_dir: str) -> DataFrame:
     return costing.fifo_stock_costing(_warehouse(spark, source_dir).fct_stock_movements, locations)
 
 
+def fct_purchase_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the purchase order mart and return what was stored."""
+    w, bought = _warehouse(spark, source_dir), load_extracts(spark, source_dir, ("purchase_order",))
+    orders = purchasing.fct_purchase_orders(bought["purchase_order"], w.staged("stg_res_partner"), w.fct_stock_movements)
+    comment = "Purchase orders with vendor details and receipts, one row per order"
+    layout = {"partition_by": ("source_company",), "cluster_by": ("order_date", "purchase_order_id")}
+    return publish_table(spark, orders, "fct_purchase_orders", comment=comment, **layout)
+
+
 def purchase_three_way_match(spark: SparkSession, source_dir: str) -> DataFrame:
     bought = load_extracts(spark, source_dir, ("purchase_order", "purchase_order_line"))
     movements = _warehouse(spark, source_dir).fct_stock_movements

@@ -81,7 +81,9 @@ _DDL = {
 # Columns that single reports read from further extracts.
 _REPORT_DDL = {
     "purchase_order": """
-        id bigint, source_company string, name string, state string, write_date timestamp_ntz""",
+        id bigint, source_company string, name string, state string, partner_id bigint, invoice_status string,
+        date_order timestamp_ntz, date_planned timestamp_ntz, amount_untaxed decimal(18,2), amount_tax decimal(18,2),
+        amount_total decimal(18,2), write_date timestamp_ntz""",
     "purchase_order_line": """
         id bigint, source_company string, order_id bigint, product_id bigint, product_qty decimal(18,4),
         qty_invoiced decimal(18,4), price_subtotal decimal(18,2), write_date timestamp_ntz""",
