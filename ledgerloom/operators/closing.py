@@ -201,3 +201,34 @@ def year_end_closing(ledger: DataFrame) -> DataFrame:
         .select("source_company", F.col("fiscal_year").cast("int"), "row_type", "account_id", *(value.alias(name) for name, value in amounts.items()))
         .withColumn("closing_balance", F.expr("opening_balance + movement + closing_entry").cast("decimal(38,2)"))
     )
+
+
+#: Account types of investing and financing.  Depreciation stands beside the assets that it writes down.
+INVESTING = ("asset_fixed", "asset_non_current", "expense_depreciation")
+FINANCING = ("liability_non_current", "equity", "equity_unaffected")
+
+
+def cash_flow_statement(ledger: DataFrame) -> DataFrame:
+    """Change in cash per company and month, explained by the activities on all other accounts.
+
+    ``unexplained`` is what remains where a month's debits and credits differ.
+    """
+    kind = F.col("account_type")
+    activity = (
+        F.when(kind == "asset_cash", "cash").when(kind.isin(*INVESTING), "investing").when(kind.isin(*FINANCING), "financing").otherwise("operating")
+    )
+    received = F.col("credit") - F.col("debit")
+    total = lambda name: F.coalesce(F.sum(F.when(activity == name, received)), F.lit(0)).cast("decimal(38,2)").alias(name)
+    monthly = ledger.groupBy("source_company", "posting_month").agg(*map(total, ("cash", "operating", "investing", "financing")))
+    so_far = Window.partitionBy("source_company").orderBy("posting_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    amount = lambda text: F.expr(text).cast("decimal(38,2)")
+    return monthly.withColumn("closing_cash", (-F.sum("cash").over(so_far)).cast("decimal(38,2)")).select(
+        "source_company",
+        "posting_month",
+        amount("closing_cash + cash").alias("opening_cash"),
+        "operating",
+        "investing",
+        "financing",
+        amount("-cash - operating - investing - financing").alias("unexplained"),
+        "closing_cash",
+    )

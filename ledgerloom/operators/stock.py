@@ -97,3 +97,43 @@ def stock_moves_without_valuation(movements: DataFrame, ledger: DataFrame, stock
     return candidates.join(valued, ["source_company", "stock_move_id"], "left_anti").select(
         "source_company", "stock_move_id", "product_id", "movement_type", "movement_value", "scheduled_date"
     )
+
+
+def stock_shortage_forecast(stock_moves: DataFrame, locations: DataFrame) -> DataFrame:
+    """Products whose planned moves take more than is on hand, with the first day on which they run short.
+
+    Only moves into or out of a company's internal locations change its stock.
+    Overdue moves count on the day they were planned for.
+    """
+    internal = locations.where(F.col("usage") == "internal").select("source_company", F.col("id").alias("location")).distinct()
+    side = lambda column, name: internal.select("source_company", F.col("location").alias(column), F.lit(1).alias(name))
+    direction = F.coalesce("arrives", F.lit(0)) - F.coalesce("leaves", F.lit(0))
+    moves = (
+        stock_moves.where(F.col("move_state").isin("done", "waiting", "confirmed", "assigned"))
+        .join(side("destination_location_id", "arrives"), ["source_company", "destination_location_id"], "left")
+        .join(side("source_location_id", "leaves"), ["source_company", "source_location_id"], "left")
+        .withColumn("direction", direction)
+        .where("direction != 0")
+    )
+    done = F.col("move_state") == "done"
+    moved = F.coalesce(F.when(done, F.col("quantity_done")).otherwise(F.col("quantity")), F.lit(0)).cast("decimal(18,4)")
+    total = lambda where: F.sum(F.when(where, moved).otherwise(0)).cast("decimal(28,4)")
+    # What is done has no day, and comes before all planned days.
+    daily = moves.groupBy("source_company", "product_id", F.when(~done, F.to_date("scheduled_date")).alias("day")).agg(
+        total(F.col("direction") > 0).alias("arriving"), total(F.col("direction") < 0).alias("leaving")
+    )
+    so_far = Window.partitionBy("source_company", "product_id").orderBy(F.col("day").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    net, planned = F.col("arriving") - F.col("leaving"), F.col("day").isNotNull()
+    projected = daily.withColumn("stock", F.sum(net).over(so_far))
+    quantity = lambda value: F.coalesce(value, F.lit(0)).cast("decimal(38,4)")
+    return (
+        projected.groupBy("source_company", "product_id")
+        .agg(
+            quantity(F.sum(F.when(~planned, net))).alias("on_hand"),
+            F.min(F.when(F.col("stock") < 0, F.col("day"))).alias("shortage_date"),
+            quantity(F.min(F.when(planned, F.col("stock")))).alias("lowest_quantity"),
+            quantity(F.sum(F.when(planned, F.col("arriving")))).alias("planned_in"),
+            quantity(F.sum(F.when(planned, F.col("leaving")))).alias("planned_out"),
+        )
+        .where(F.col("shortage_date").isNotNull())
+    )

@@ -189,6 +189,13 @@ def order_drill_through(
     return sales.order_drill_through(_warehouse(spark, source_dir).bridge_sales_to_gl, order_number, company)
 
 
+def published_order_drill_through(
+    spark: SparkSession, order_number: str, company: str | None = None, database: str = "marts"
+) -> DataFrame:
+    """The same lookup on the bridge that the last build published: one filtered scan and no rebuild."""
+    return sales.order_drill_through(open_published(spark, ("bridge_sales_to_gl",), database).bridge_sales_to_gl, order_number, company)
+
+
 # reconciliations and checks --------------------------------------------------
 def sales_vs_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return _warehouse(spark, source_dir).sales_vs_revenue()
@@ -332,6 +339,10 @@ def intercompany_elimination(spark: SparkSession, source_dir: str) -> DataFrame:
     return closing.intercompany_elimination(w.fct_general_ledger, w.extracts["res_company"])
 
 
+def cash_flow_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return closing.cash_flow_statement(_warehouse(spark, source_dir).fct_general_ledger)
+
+
 def year_end_closing(spark: SparkSession, source_dir: str) -> DataFrame:
     return closing.year_end_closing(_warehouse(spark, source_dir).fct_general_ledger)
 
@@ -398,6 +409,11 @@ def stock_moves_without_valuation(spark: SparkSession, source_dir: str) -> DataF
     return stock.stock_moves_without_valuation(w.fct_stock_movements, w.fct_general_ledger)
 
 
+def stock_shortage_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    locations = read_extract(spark, extract_path(source_dir, "stock_location"), "stock_location")
+    return stock.stock_shortage_forecast(_warehouse(spark, source_dir).staged("stg_stock_move"), locations)
+
+
 def fifo_stock_costing(spark: SparkSession, source_dir: str) -> DataFrame:
     locations = read_extract(spark, extract_path(source_dir, "stock_location"), "stock_location")
     return costing.fifo_stock_costing(_warehouse(spark, source_dir).fct_stock_movements, locations)

@@ -4,9 +4,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.closing import year_end_closing
+from ledgerloom.operators.closing import cash_flow_statement, year_end_closing
 from ledgerloom.operators.purchasing import fct_purchase_orders
 from ledgerloom.operators.receivables import invoice_order_allocation
+from ledgerloom.operators.stock import stock_shortage_forecast
 from ledgerloom.plans import jobs
 
 from .builders import extract
@@ -57,3 +58,35 @@ def test_receipts_count_for_every_order_of_their_number(spark):
     ).selectExpr("*", "cast(value as decimal(37,8)) movement_value", "timestamp_ntz'2024-01-05' scheduled_date")
     found = {row.purchase_order_id: (row.vendor_name, row.receipt_count, row.received_value) for row in fct_purchase_orders(orders, partners, movements).collect()}
     assert found == {1: ("Vendor", 2, Decimal(5)), 2: (None, 2, Decimal(5)), 5: (None, 0, Decimal(0))}
+
+
+def test_cash_flow_explains_the_change_in_cash(spark):
+    rows = [("01", "asset_cash", 100), ("01", "equity", -100), ("03", "asset_fixed", 60), ("03", "asset_cash", -60), ("03", None, 5), ("04", "income", -7)]
+    ledger = spark.createDataFrame([("a", *row) for row in rows], "source_company string, month string, account_type string, amount int").selectExpr(
+        "*", "to_date('2024-' || month || '-01') posting_month", "cast(amount as decimal(18,2)) debit", "cast(0 as decimal(18,2)) credit")
+    found = {row.posting_month.month: tuple(map(int, row[2:])) for row in cash_flow_statement(ledger).collect()}
+    assert found == {1: (0, 0, 0, 100, 0, 100), 3: (100, -5, -60, 0, 5, 40), 4: (40, 7, 0, 0, -7, 40)}
+
+
+def test_shortages_start_on_the_first_day_below_zero(spark):
+    # Location 1 is the warehouse, 2 another one of the company, 8 belongs to a vendor.
+    rows = [
+        (1, "done", 8, 1, 10, "2024-01-01"), (1, "assigned", 1, 8, 6, "2024-02-01"), (1, "waiting", 1, None, 7, "2024-02-03"), (1, "confirmed", 8, 1, 9, "2024-02-04"),
+        (2, "done", 8, 1, 5, "2024-01-01"), (2, "assigned", 1, 2, 9, "2024-02-01"), (2, "assigned", 1, 8, 5, "2024-02-01"),
+        (3, "assigned", 1, 8, 4, "2024-02-01"), (3, "assigned", 8, 1, 4, "2024-02-01"), (4, "draft", 1, 8, 4, "2024-02-01"), (5, "assigned", 1, 8, 1, "2024-02-09"),
+    ]
+    moves = spark.createDataFrame(
+        [("a", *row) for row in rows],
+        "source_company string, product_id long, move_state string, source_location_id long, destination_location_id long, amount int, day string",
+    ).selectExpr("*", "cast(amount as decimal(18,4)) quantity", "cast(amount as decimal(18,4)) quantity_done", "cast(day as timestamp_ntz) scheduled_date")
+    locations = spark.createDataFrame([("a", 1, "internal"), ("a", 2, "internal"), ("a", 8, "supplier"), ("b", 8, "internal")], "source_company string, id long, usage string")
+    found = {row.product_id: (int(row.on_hand), str(row.shortage_date), *map(int, row[4:])) for row in stock_shortage_forecast(moves, locations).collect()}
+    assert found == {1: (10, "2024-02-03", -3, 9, 13), 5: (0, "2024-02-09", -1, 0, 1)}
+
+
+def test_published_bridge_is_searched_without_a_rebuild(spark, small_dir):
+    jobs.bridge_sales_to_gl(spark, small_dir)
+    found = jobs.published_order_drill_through(spark, "SO1003")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "EqualTo(order_number,SO1003)" in plan
+    assert sorted(found.collect()) == sorted(jobs.order_drill_through(spark, small_dir).collect())
