@@ -311,3 +311,38 @@ def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 10_000) -> D
         F.col("_q")[2].alias("p75"),
         F.col("_q")[3].alias("p99"),
     )
+
+
+def products_bought_together(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Pairs of products that share confirmed orders, with how much oftener than by chance (``lift``).
+
+    Pairs are formed within an order, so the work follows the sizes of orders
+    and not how common a product is, and they are counted before they are shuffled.
+    """
+    order = ["source_company", "sale_order_id"]
+    confirmed = orders.where(F.col("order_state").isin("sale", "done")).select(*order)
+    kept = order_lines.where(F.col("product_id").isNotNull() & (F.coalesce("line_state", F.lit("")) != "cancel"))
+    baskets = kept.join(confirmed, order, "left_semi").groupBy(*order).agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+
+    sold = baskets.select("source_company", F.explode("products").alias("product")).groupBy("source_company", "product").count()
+    totals = baskets.groupBy("source_company").agg(F.count(F.lit(1)).alias("orders"))
+    after = F.expr("slice(products, place + 2, size(products))")
+    pairs = (
+        baskets.select("source_company", "products", F.posexplode("products").alias("place", "product_a"))
+        .select("source_company", "product_a", F.explode(after).alias("product_b"))
+        .groupBy("source_company", "product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    for side in ("a", "b"):
+        times = sold.select("source_company", F.col("product").alias(f"product_{side}"), F.col("count").alias(f"orders_{side}"))
+        pairs = pairs.join(times, ["source_company", f"product_{side}"])
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return pairs.join(totals, "source_company").select(
+        "source_company",
+        "product_a",
+        "product_b",
+        "orders_together",
+        "orders_a",
+        "orders_b",
+        (F.col("orders_together").cast("double") * F.col("orders") / by_chance).alias("lift"),
+    )

@@ -466,6 +466,11 @@ def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_analytics.top_products_by_revenue(w.staged("stg_sale_order"), w.staged("stg_sale_order_line"))
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return sales_analytics.products_bought_together(w.staged("stg_sale_order"), w.staged("stg_sale_order_line"))
+
+
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_analytics.customer_cohort_retention(_warehouse(spark, source_dir).staged("stg_sale_order"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.closing import cash_flow_statement, year_end_closing
 from ledgerloom.operators.purchasing import fct_purchase_orders
 from ledgerloom.operators.receivables import invoice_order_allocation
+from ledgerloom.operators.sales_analytics import products_bought_together
 from ledgerloom.operators.stock import stock_shortage_forecast
 from ledgerloom.plans import jobs
 
@@ -90,3 +91,10 @@ def test_published_bridge_is_searched_without_a_rebuild(spark, small_dir):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "EqualTo(order_number,SO1003)" in plan
     assert sorted(found.collect()) == sorted(jobs.order_drill_through(spark, small_dir).collect())
+
+
+def test_products_of_one_order_form_pairs(spark):
+    orders = spark.createDataFrame([("a", i, state) for i, state in enumerate(["sale", "done", "sale", "draft"])], "source_company string, sale_order_id long, order_state string")
+    lines = [(0, 1, None), (0, 2, "sale"), (0, 2, None), (1, 1, None), (1, 2, None), (1, 3, "cancel"), (2, 3, None), (2, None, None), (3, 1, None), (3, 3, None)]
+    lines = spark.createDataFrame([("a", *line) for line in lines], "source_company string, sale_order_id long, product_id long, line_state string")
+    assert [tuple(row) for row in products_bought_together(orders, lines).collect()] == [("a", 1, 2, 2, 2, 2, 1.5)]
