@@ -33,6 +33,7 @@ from ledgerloom.operators import (
     stock,
 )
 from ledgerloom.operators.versions import latest_version
+from ledgerloom.plans.audit import export_for_audit
 from ledgerloom.plans.history import snapshot_history
 from ledgerloom.plans.publish import new_build_id, publish_table, publish_view
 from ledgerloom.plans.warehouse import (
@@ -515,6 +516,12 @@ def _run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}/run={new_build_id()}"
 
 
+def audit_file_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export every company's fiscal years to a new folder and return their control totals."""
+    w = _warehouse(spark, source_dir)
+    return export_for_audit(spark, w.fct_general_ledger, w.extracts["account_account"], w.extracts["res_partner"], _run_folder(spark, "audit"))
+
+
 def source_extract_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine unstageable rows of every extract; counts per table and company."""
     _, summary = validation.validate_extracts(
