@@ -2,49 +2,46 @@
 
 Extracts arrive as batches of row versions (new rows, changed rows, exact
 repeats, late versions).  :func:`merge_batch` folds one batch into a store
-that keeps exactly the latest version of every ``(source_company, id)``,
+that gives exactly the latest version of every ``(source_company, id)``,
 optionally maintaining totals over the current rows (a rollup) by adding
 the contribution of each new version and retracting that of the version it
 replaces.
 
 Layout under the store folder::
 
-    rows/_bucket=<b>/       current versions, hash-bucketed by key
-    totals/_bucket=<b>/     rollup totals, hash-bucketed by group (optional)
-    attempts/<id>/...       the merged buckets of one attempt, written first
-    progress/               one row per (batch, state) event
-
-A batch is merged in two steps.  First the new content of every touched
-bucket is computed and written under ``attempts/`` and a ``staged`` event is
-recorded.  Then those buckets replace the stored ones with a dynamic
-partition overwrite and an ``applied`` event is recorded.  A rerun skips
-applied batches and finishes staged ones from their attempt, so a stopped
-run resumes without loss or double counting, and replaying a batch changes
-nothing.  Only touched buckets are read and rewritten.
+    runs/<id>/rows/         one version per key, from one or more batches
+    runs/<id>/totals/       what these batches added to the totals (optional)
+    progress/               one row per write: its batch, its run, the runs it replaces
+
+A batch is written as a run of its own, so its cost depends on its own size and
+not on that of the store.  Every eighth run also takes in the seven before it,
+and eight of those make a larger one, so a row is rewritten only a few times
+however many batches follow.  Readers take the latest version among the runs;
+:func:`compact` leaves a single run, which needs no such choice.
+
+Written runs are never changed.  A run counts from the moment that its row in
+``progress/`` exists, which is one small file.  A stopped batch leaves nothing
+that is read and is simply merged again; a batch that is replayed after its row
+was written changes nothing.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ledgerloom.operators.versions import latest_version
+from ledgerloom.plans.leaves import same_key
+
+_PROGRESS_SCHEMA = "batch_id string, run string, level int, replaces array<string>"
 
-_PROGRESS_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.StringType()),
-        T.StructField("state", T.StringType()),
-        T.StructField("attempt", T.StringType()),
-        T.StructField("at", T.TimestampType()),
-    ]
-)
+#: Runs of one level that are merged into one of the next.
+RUNS_PER_LEVEL = 8
 
 
 @dataclass(frozen=True)
@@ -60,12 +57,14 @@ class Rollup:
     contribution: Callable[[DataFrame], DataFrame]
     group_cols: tuple[str, ...]
     measures: tuple[tuple[str, str], ...]  # (name, stored type)
-    buckets: int = 16
 
 
 @dataclass(frozen=True)
 class VersionStore:
-    """A folder holding the current version of every record, and optional totals."""
+    """A folder holding the current version of every record, and optional totals.
+
+    ``buckets`` is accepted for existing callers and has no effect: Spark sizes the files.
+    """
 
     path: str
     keys: tuple[str, ...] = ("source_company", "id")
@@ -73,165 +72,140 @@ class VersionStore:
     buckets: int = 16
     rollup: Rollup | None = None
 
-    @property
-    def rows_path(self) -> str:
-        return f"{self.path}/rows"
-
-    @property
-    def totals_path(self) -> str:
-        return f"{self.path}/totals"
-
     @property
     def progress_path(self) -> str:
         return f"{self.path}/progress"
 
 
-def _bucket(cols: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
+@dataclass
+class _Progress:
+    """Batches merged so far, and the level of every run that counts."""
 
+    batches: set[str]
+    runs: dict[str, int]
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    try:
-        return reader.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise  # a damaged store must not pass for a new one
-        return None
+    def add(self, batch_id: str | None, run: str, level: int, replaces: Iterable[str]) -> None:
+        self.batches.add(batch_id)
+        self.runs = {name: at for name, at in self.runs.items() if name not in replaces} | {run: level}
 
 
-# Progress events already read or written by this process, per store folder.  The
-# log on storage is read once per process; later events are appended to both.
-_PROGRESS: dict[str, dict[str, dict[str, str]]] = {}
+# Progress already read or written by this process, per store folder.  The log on
+# storage is read once per process; later rows are appended to both.
+_PROGRESS: dict[str, _Progress] = {}
 
 
-def _progress(spark: SparkSession, store: VersionStore) -> dict[str, dict[str, str]]:
+def _progress(spark: SparkSession, store: VersionStore) -> _Progress:
     if store.path not in _PROGRESS:
-        log: dict[str, dict[str, str]] = {}
-        stored = _read_or_none(spark, store.progress_path, _PROGRESS_SCHEMA)
-        if stored is not None:
-            for row in stored.select("batch_id", "state", "attempt").collect():
-                log.setdefault(row["batch_id"], {})[row["state"]] = row["attempt"]
-        _PROGRESS[store.path] = log
+        try:
+            log = spark.read.schema(_PROGRESS_SCHEMA).parquet(store.progress_path).collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise  # a damaged store must not pass for a new one
+            log = []
+        if any(row.run is None for row in log):
+            raise ValueError(f"{store.path} has the layout of an earlier release; merge its batches into a new folder")
+        replaced = {run for row in log for run in row.replaces}
+        runs = {row.run: row.level for row in log if row.run not in replaced}
+        _PROGRESS[store.path] = _Progress({row.batch_id for row in log}, runs)
     return _PROGRESS[store.path]
 
 
-def _record(spark: SparkSession, store: VersionStore, batch_id: str, state: str, attempt: str) -> None:
-    event = spark.range(1).select(
-        F.lit(batch_id).alias("batch_id"),
-        F.lit(state).alias("state"),
-        F.lit(attempt).alias("attempt"),
-        F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("at"),
-    )
-    event.write.mode("append").parquet(store.progress_path)
-    _progress(spark, store).setdefault(batch_id, {})[state] = attempt
-
+def _apply(spark: SparkSession, store: VersionStore, batch_id: str | None, run: str, level: int, replaces: list[str]) -> None:
+    """Let a written run count, in place of those that it replaces."""
+    row = spark.createDataFrame([(batch_id, run, level, replaces)], _PROGRESS_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(store.progress_path)
+    _progress(spark, store).add(batch_id, run, level, replaces)
 
-def _touched(df: DataFrame) -> list[int]:
-    """Bucket ids present in ``df`` (at most the bucket count), as a literal list.
 
-    A literal list becomes a partition filter, so only touched buckets of the
-    store are listed and read.
-    """
-    return [r[0] for r in df.select("_bucket").distinct().collect()]
+def _read(spark: SparkSession, store: VersionStore, runs: Iterable[str], part: str = "rows") -> DataFrame:
+    return spark.read.parquet(*(f"{store.path}/runs/{run}/{part}" for run in runs))
 
 
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(path)
-    )
+def _latest(store: VersionStore, rows: DataFrame) -> DataFrame:
+    return latest_version(rows, store.keys, store.version_col)
 
 
-def _apply(spark: SparkSession, store: VersionStore, attempt: str) -> None:
-    _overwrite_buckets(spark.read.parquet(f"{attempt}/rows"), store.rows_path)
-    if store.rollup is not None:
-        totals = _read_or_none(spark, f"{attempt}/totals")
-        if totals is not None:
-            _overwrite_buckets(totals, store.totals_path)
+def _sums(rollup: Rollup, rows: DataFrame) -> DataFrame:
+    measures = [F.sum(name).cast(kind).alias(name) for name, kind in rollup.measures]
+    return rows.groupBy(*rollup.group_cols).agg(*measures, F.sum("_rows").cast("long").alias("_rows"))
 
 
-def _has_applied(spark: SparkSession, store: VersionStore) -> bool:
-    return any("applied" in states for states in _progress(spark, store).values())
+def _added_totals(spark: SparkSession, store: VersionStore, incoming: DataFrame) -> DataFrame:
+    """What the new versions add to the totals, less what the versions they replace had added."""
+    rollup, keys, runs = store.rollup, list(store.keys), _progress(spark, store).runs
 
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        measures = [(F.col(name) * sign).cast(kind).alias(name) for name, kind in rollup.measures]
+        return rollup.contribution(rows).select(*rollup.group_cols, *measures, F.lit(sign).cast("long").alias("_rows"))
 
-def _merged_totals(
-    spark: SparkSession, store: VersionStore, lost: DataFrame, won: DataFrame
-) -> DataFrame:
-    rollup = store.rollup
-    assert rollup is not None
-    groups = list(rollup.group_cols)
-    names = [m for m, _ in rollup.measures]
+    if not runs:
+        return _sums(rollup, signed(incoming, 1))
+    stored = _read(spark, store, runs)
+    # Shuffled, because a broadcast would send every batch's keys through the driver.
+    wanted = incoming.select(*keys).hint("shuffle_hash")
+    known = stored.join(wanted, same_key(stored, wanted, keys), "left_semi")
+    versions = known.withColumn("_new", F.lit(False)).unionByName(incoming.withColumn("_new", F.lit(True)))
+    newest_first = Window.partitionBy(*keys).orderBy(F.col(store.version_col).desc_nulls_last(), "_new")
+    # Where the batch's row is the newest, the row after it is the version that it replaces.
+    placed = versions.select("*", F.first("_new").over(newest_first).alias("_won"), F.row_number().over(newest_first).alias("_place"))
+    won, lost = placed.where("_won and _place = 1"), placed.where("_won and _place = 2")
+    return _sums(rollup, signed(won, 1).unionByName(signed(lost, -1)))
 
-    def totals(df: DataFrame, keys: list[str]) -> DataFrame:
-        return df.groupBy(*keys).agg(
-            *[F.sum(m).cast(t).alias(m) for m, t in rollup.measures], F.sum("_rows").cast("long").alias("_rows")
-        )
 
-    plus = rollup.contribution(won).select(*groups, *names, F.lit(1).cast("long").alias("_rows"))
-    minus = rollup.contribution(lost).select(
-        *groups, *[(-F.col(m)).alias(m) for m in names], F.lit(-1).cast("long").alias("_rows")
-    )
-    delta = totals(plus.unionByName(minus), groups).withColumn("_bucket", _bucket(groups, rollup.buckets))
-    stored = _read_or_none(spark, store.totals_path, delta.schema) if _has_applied(spark, store) else None
-    if stored is None:
-        return delta
-    # every stored group of a touched bucket is rewritten, changed or not
-    current = stored.where(F.col("_bucket").isin(_touched(delta))).select(*groups, *names, "_rows", "_bucket")
-    return totals(current.unionByName(delta.select(*groups, *names, "_rows", "_bucket")), ["_bucket", *groups])
+def _write_run(
+    spark: SparkSession, store: VersionStore, batch_id: str | None, level: int, taken: list[str], incoming: DataFrame | None = None
+) -> None:
+    """Write the runs ``taken`` and a batch's rows as one run, and let it count."""
+    run = uuid.uuid4().hex
+    parts = [_read(spark, store, taken)] if taken else []
+    rows = parts[0] if incoming is None else incoming
+    if parts and incoming is not None:
+        rows = parts[0].unionByName(incoming)
+    (_latest(store, rows) if taken else rows).write.parquet(f"{store.path}/runs/{run}/rows")
+    if store.rollup is not None:
+        totals = [_read(spark, store, taken, "totals")] if taken else []
+        if incoming is not None:
+            totals.append(_added_totals(spark, store, incoming))
+        merged = totals[0] if len(totals) == 1 else totals[0].unionByName(totals[1])
+        (_sums(store.rollup, merged) if taken else merged).write.parquet(f"{store.path}/runs/{run}/totals")
+    _apply(spark, store, batch_id, run, level, taken)
 
 
 def merge_batch(spark: SparkSession, store: VersionStore, batch: DataFrame, batch_id: str) -> bool:
     """Fold ``batch`` into ``store`` exactly once; returns False when it was already applied."""
-    states = dict(_progress(spark, store).get(batch_id, {}))
-    if "applied" in states:
+    progress = _progress(spark, store)
+    if batch_id in progress.batches:
         return False
-    if "staged" in states:
-        _apply(spark, store, states["staged"])
-        _record(spark, store, batch_id, "applied", states["staged"])
-        return True
-
-    keys = list(store.keys)
-    incoming = latest_version(batch, keys, store.version_col).withColumn("_bucket", _bucket(keys, store.buckets))
-    stored = _read_or_none(spark, store.rows_path, incoming.schema) if _has_applied(spark, store) else None
-    attempt = f"{store.path}/attempts/{batch_id}-{uuid.uuid4().hex[:12]}"
-    if stored is None:
-        merged = incoming
-        current = None
-    else:
-        current = stored.where(F.col("_bucket").isin(_touched(incoming))).select(*incoming.columns)
-        merged = latest_version(current.unionByName(incoming), keys, store.version_col)
-    merged.write.mode("errorifexists").parquet(f"{attempt}/rows")
-    if store.rollup is not None:
-        merged_now = spark.read.schema(incoming.schema).parquet(f"{attempt}/rows")
-        version_key = [*keys, store.version_col]
-        if current is None:
-            lost = merged_now.limit(0)
-            won = merged_now
-        else:
-            lost = current.join(merged_now.select(*version_key), version_key, "left_anti")
-            won = merged_now.join(current.select(*version_key), version_key, "left_anti")
-        _merged_totals(spark, store, lost.drop("_bucket"), won.drop("_bucket")).write.mode("errorifexists").parquet(
-            f"{attempt}/totals"
-        )
-    _record(spark, store, batch_id, "staged", attempt)
-    _apply(spark, store, attempt)
-    _record(spark, store, batch_id, "applied", attempt)
+    level, taken = 0, []
+    while len(same := [run for run, at in progress.runs.items() if at == level]) >= RUNS_PER_LEVEL - 1:
+        taken += same
+        level += 1
+    _write_run(spark, store, batch_id, level, taken, _latest(store, batch))
     return True
 
 
+def compact(spark: SparkSession, store: VersionStore) -> None:
+    """Merge all runs into one, so that the stored rows are exactly the current ones."""
+    runs = _progress(spark, store).runs
+    if len(runs) > 1:
+        _write_run(spark, store, None, max(runs.values()) + 1, list(runs))
+
+
 def merge_batches(spark: SparkSession, store: VersionStore, batches: Iterable[tuple[str, DataFrame]]) -> int:
-    """Merge batches in order; returns how many were newly applied."""
-    return sum(1 for batch_id, batch in batches if merge_batch(spark, store, batch, batch_id))
+    """Merge batches in order, leaving one stored row per key; returns how many were newly applied."""
+    applied = sum(1 for batch_id, batch in batches if merge_batch(spark, store, batch, batch_id))
+    compact(spark, store)
+    return applied
 
 
 def current_rows(spark: SparkSession, store: VersionStore) -> DataFrame:
-    """The stored current version of every record, without the bucket column."""
-    return spark.read.parquet(store.rows_path).drop("_bucket")
+    """The current version of every record."""
+    runs = _progress(spark, store).runs
+    rows = _read(spark, store, runs)
+    return rows if len(runs) == 1 else _latest(store, rows)
 
 
 def current_totals(spark: SparkSession, store: VersionStore) -> DataFrame:
     """The rollup totals over the current rows (groups with no rows hidden)."""
-    return spark.read.parquet(store.totals_path).where(F.col("_rows") > 0).drop("_bucket")
+    runs = _progress(spark, store).runs
+    return _sums(store.rollup, _read(spark, store, runs, "totals")).where(F.col("_rows") > 0)

@@ -78,7 +78,7 @@ def ledger_stream_upsert(
     return current_rows(spark, store)
 
 
-def trial_balance_rollup(posted_headers: DataFrame, buckets: int = 16) -> Rollup:
+def trial_balance_rollup(posted_headers: DataFrame) -> Rollup:
     """Monthly account totals of lines that are posted and whose header is posted."""
     headers = posted_headers.select("source_company", F.col("move_id"))
 
@@ -97,7 +97,6 @@ def trial_balance_rollup(posted_headers: DataFrame, buckets: int = 16) -> Rollup
         contribution,
         ("source_company", "posting_month", "account_key"),
         (("debit", "decimal(28,2)"), ("credit", "decimal(28,2)"), ("balance", "decimal(28,2)")),
-        buckets,
     )
 
 
@@ -131,7 +130,7 @@ def streaming_trial_balance(
     )
 
 
-def daily_sales_rollup(buckets: int = 16) -> Rollup:
+def daily_sales_rollup() -> Rollup:
     """Confirmed order value per company and order day."""
 
     def contribution(orders: DataFrame) -> DataFrame:
@@ -139,7 +138,7 @@ def daily_sales_rollup(buckets: int = 16) -> Rollup:
             "source_company", F.col("date_order").cast("date").alias("order_day"), "amount_total"
         )
 
-    return Rollup(contribution, ("source_company", "order_day"), (("amount_total", "decimal(28,2)"),), buckets)
+    return Rollup(contribution, ("source_company", "order_day"), (("amount_total", "decimal(28,2)"),))
 
 
 def streaming_daily_sales(
