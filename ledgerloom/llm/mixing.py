@@ -107,6 +107,7 @@ def fill_gap(lengths: np.ndarray, documents: np.ndarray, gap: int) -> np.ndarray
 
 def _plan_source(rows: pd.DataFrame) -> pd.DataFrame:
     """Whole repeats of one source and the number of documents per length that get one more."""
+    rows = rows.sort_values("size")  # a shuffle gives them in any order, and equal shares are taken in turn
     size, target = int(rows["source_size"].iloc[0]), float(rows["target"].iloc[0])
     repeats = int(target // size) if size else 1
     more = fit_budget(rows["size"].to_numpy(), rows["documents"].to_numpy(), round(target - repeats * size))
