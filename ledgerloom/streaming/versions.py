@@ -15,6 +15,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.config import shared_checkpoint_dir
 from ledgerloom.functions.keys import surrogate_key
 from ledgerloom.functions.periods import month_start
 from ledgerloom.operators.versions import latest_version
@@ -80,7 +81,8 @@ def ledger_stream_upsert(
 
 def trial_balance_rollup(posted_headers: DataFrame) -> Rollup:
     """Monthly account totals of lines that are posted and whose header is posted."""
-    headers = posted_headers.select("source_company", F.col("move_id"))
+    # Shuffled, because a broadcast would send the headers through the driver for every batch.
+    headers = posted_headers.select("source_company", F.col("move_id")).hint("shuffle_hash")
 
     def contribution(lines: DataFrame) -> DataFrame:
         posted = lines.where(F.col("parent_state") == "posted").join(headers, ["source_company", "move_id"], "left_semi")
@@ -117,6 +119,8 @@ def streaming_trial_balance(
     posted = latest_version(raw_headers).where(F.col("state") == "posted").select(
         "source_company", F.col("id").alias("move_id")
     )
+    shared_checkpoint_dir(spark)
+    posted = posted.checkpoint()  # every batch reads it
     store = VersionStore(store_dir, rollup=trial_balance_rollup(posted))
     stream_into_store(spark, landing_dir, "account_move_line", store, checkpoint_dir, files_per_batch)
     return current_totals(spark, store).select(

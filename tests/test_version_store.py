@@ -7,12 +7,13 @@ from pathlib import Path
 from ledgerloom.plans.incremental import (
     RUNS_PER_LEVEL,
     VersionStore,
+    _added_totals,
     compact,
     current_rows,
     current_totals,
     merge_batch,
 )
-from ledgerloom.streaming.versions import daily_sales_rollup
+from ledgerloom.streaming.versions import daily_sales_rollup, trial_balance_rollup
 
 from .builders import extract
 
@@ -47,3 +48,12 @@ def test_totals_follow_the_latest_versions_over_many_batches(spark, tmp_path):
     compact(spark, store)
     assert current_rows(spark, store).count() == RUNS_PER_LEVEL + 3
     assert current_totals(spark, store).first() == total
+
+
+def test_totals_are_updated_without_broadcasting_stored_rows_or_headers(spark, tmp_path):
+    line = dict(id=1, source_company="co", move_id=1, write_date=dt.datetime(2024, 1, 1), parent_state="posted")
+    lines = extract(spark, "account_move_line", [line])
+    store = VersionStore(str(tmp_path), rollup=trial_balance_rollup(lines.select("source_company", "move_id")))
+    merge_batch(spark, store, lines, "first")
+    plan = _added_totals(spark, store, lines)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
