@@ -69,6 +69,7 @@ def publish_table(
     cluster_by: Sequence[str] = (),
     options: dict[str, str] | None = None,
     comment: str | None = None,
+    laid_out: bool = False,
 ) -> DataFrame:
     """Write ``df`` as a new version of mart ``database.name`` and repoint the view.
 
@@ -80,8 +81,11 @@ def publish_table(
     data.  Within each task rows are sorted by the partition columns and
     ``cluster_by``, so files carry tight min/max statistics for those
     columns.  ``options`` are Parquet writer options (for example a bloom
-    filter on a lookup key); ``comment`` becomes the view's catalog
-    description.  Returns the published view.
+    filter on a lookup key); unless they say otherwise, files are
+    compressed with zstd, because hashed keys take less space with it than with snappy; ``comment`` becomes the view's catalog
+    description.  ``laid_out`` says that ``df`` reads a table stored in this
+    very layout: its rows are then copied file by file, without a shuffle.
+    Returns the published view.
     """
     _check_name(name)
     _check_name(database)
@@ -92,8 +96,8 @@ def publish_table(
     out = df
     order = [*partition_by, *[c for c in cluster_by if c not in partition_by]]
     if order:
-        out = out.hint("rebalance", *partition_by).sortWithinPartitions(*order)
-    writer = out.write.format("parquet").mode("errorifexists").options(**(options or {}))
+        out = (out if laid_out else out.hint("rebalance", *partition_by)).sortWithinPartitions(*order)
+    writer = out.write.format("parquet").mode("errorifexists").options(**{"compression": "zstd", **(options or {})})
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(f"{database}.{version}")

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.staging import STAGING, staged
+from ledgerloom.plans.publish import publish_table
 from ledgerloom.plans.targets import publish_target, publish_targets
 from ledgerloom.plans.warehouse import MARTS, Warehouse, load_warehouse
 from ledgerloom.sources.extracts import load_extracts
@@ -50,3 +51,10 @@ def test_publishing_again_gives_the_same_rows(spark, published):
     again = publish_targets(spark, data_dir("sf0.001")).collect()
     assert sorted(again) == sorted(published)
     assert spark.table("marts.fct_sales_orders").count() == load_warehouse(spark, data_dir("sf0.001")).fct_sales_orders.count()
+
+
+def test_a_stored_mart_is_copied_file_by_file(spark):
+    stored = publish_table(spark, spark.range(0, 900, 1, 3), "numbers", database="first_copy")
+    copy = publish_table(spark, stored, "numbers", database="second_copy", cluster_by=["id"], laid_out=True)
+    assert len(copy.inputFiles()) == len(stored.inputFiles()) == 3
+    assert copy.exceptAll(stored).isEmpty() and copy.count() == 900
