@@ -14,9 +14,9 @@ Layout under the store folder::
     progress/               one row per write: its batch, its run, the runs it replaces
 
 A batch is written as a run of its own, so its cost depends on its own size and
-not on that of the store.  Every eighth run also takes in the seven before it,
-and eight of those make a larger one, so a row is rewritten only a few times
-however many batches follow.  Readers take the latest version among the runs;
+not on that of the store.  Every 32nd run also takes in the 31 before it, and 32
+of those make a larger one, so a row is rewritten only a few times however many
+batches follow.  Readers take the latest version among the runs;
 :func:`compact` leaves a single run, which needs no such choice.
 
 Written runs are never changed.  A run counts from the moment that its row in
@@ -40,8 +40,9 @@ from ledgerloom.plans.leaves import same_key
 
 _PROGRESS_SCHEMA = "batch_id string, run string, level int, replaces array<string>"
 
-#: Runs of one level that are merged into one of the next.
-RUNS_PER_LEVEL = 8
+#: Runs of one level that are merged into one of the next.  A merge shuffles and
+#: writes all their rows again, while reading more runs only opens more files.
+RUNS_PER_LEVEL = 32
 
 
 @dataclass(frozen=True)

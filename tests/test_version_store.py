@@ -36,6 +36,14 @@ def test_a_batch_leaves_rows_of_earlier_ones_as_written(spark, tmp_path):
     assert sorted((row.id, row.state) for row in current_rows(spark, store).collect()) == [(1, "cancel"), (2, "sale")]
 
 
+def test_ten_batches_are_written_once_each(spark, tmp_path):
+    store = VersionStore(str(tmp_path))
+    for n in range(10):
+        merge_batch(spark, store, orders(spark, (n % 3, n, "sale", n)), f"batch-{n}")
+    assert not any(row.replaces for row in spark.read.parquet(store.progress_path).collect())
+    assert sorted((row.id, row.amount_total) for row in current_rows(spark, store).collect()) == [(0, 9), (1, 7), (2, 8)]
+
+
 def test_totals_follow_the_latest_versions_over_many_batches(spark, tmp_path):
     store = VersionStore(str(tmp_path), rollup=daily_sales_rollup())
     for n in range(RUNS_PER_LEVEL + 2):
